@@ -28,6 +28,7 @@ def lookup_join(
     max_rows: int = BROADCAST_MAX_ROWS,
     salt_by: Sequence[str] | None = None,
     salts: int = DEFAULT_SALTS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table on the columns `on`.
 
@@ -42,7 +43,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     on = list(on)
-    if fits_broadcast(small, max_rows):
+    if (bound is not None and bound <= max_rows) or fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     if not salt_by:
         return big.join(small, on, how)

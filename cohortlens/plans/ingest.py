@@ -97,7 +97,7 @@ def check_sidecars(manifest: DataFrame, max_listed: int = 20) -> None:
         raise MissingSidecarError(f"form files without sidecar: {names}")
 
 
-def record_fields(manifest: DataFrame, export_files: DataFrame) -> DataFrame:
+def record_fields(manifest: DataFrame, export_files: DataFrame, bound: int | None = None) -> DataFrame:
     """Header fields of each form file: every header position other than the record columns.
 
     Columns: file_id, value_pos (1-based), field, state_pos (position of the
@@ -105,7 +105,7 @@ def record_fields(manifest: DataFrame, export_files: DataFrame) -> DataFrame:
     """
     forms = manifest.where(F.col("kind") == "form").select("file_id", "header", "e_file_id", "m_file_id")
     e_headers = export_files.select(F.col("file_id").alias("e_file_id"), F.col("header").alias("e_header"))
-    forms = lookup_join(forms, e_headers, ["e_file_id"], "left")
+    forms = lookup_join(forms, e_headers, ["e_file_id"], "left", bound=bound)
     exploded = forms.select(
         "file_id",
         "m_file_id",
@@ -127,10 +127,12 @@ def record_fields(manifest: DataFrame, export_files: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_fields(manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame) -> DataFrame:
+def dictionary_fields(
+    manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame, bound: int | None = None
+) -> DataFrame:
     """Fields of each form file that its (M) dictionary lists with a non-null flag; one row per dictionary line."""
-    fields = record_fields(manifest, export_files)
-    dictionary = dictionary_lines(manifest, export_files, meta_lines).where(F.col("pflichtfeld").isNotNull())
+    fields = record_fields(manifest, export_files, bound)
+    dictionary = dictionary_lines(manifest, export_files, meta_lines, bound).where(F.col("pflichtfeld").isNotNull())
     dictionary = dictionary.select(
         F.col("data_file_id").alias("file_id"), F.col("feld").alias("field"), F.col("pflichtfeld").alias("mandatory")
     )
@@ -143,25 +145,28 @@ def unfiltered_cells(tables: ExportTables, check: bool = True) -> DataFrame:
     if check:
         check_sidecars(manifest)
     catalog = export_catalog(tables.export_files, tables.exports)
+    bound = tables.metadata_bound()
 
-    data = form_records(manifest, tables.form_lines, keep=("cells", "e_file_id")).where(F.col("status") >= 0)
-    data = lookup_join(data, catalog.select("export", "center", "export_date"), ["export"], "left")
-    states = state_records(manifest, tables.export_files, tables.state_lines).where(F.col("status") >= 0)
+    data = form_records(manifest, tables.form_lines, keep=("cells", "e_file_id"), bound=bound)
+    data = data.where(F.col("status") >= 0)
+    data = lookup_join(data, catalog.select("export", "center", "export_date"), ["export"], "left", bound=bound)
+    states = state_records(manifest, tables.export_files, tables.state_lines, bound)
+    states = states.where(F.col("status") >= 0)
     states = states.select("e_file_id", "patient_id", "document_id", "state_cells")
     wide = data.join(states, ["e_file_id", "patient_id", "document_id"], "left")
 
-    fields = dictionary_fields(manifest, tables.export_files, tables.meta_lines)
-    cells = lookup_join(wide, fields, ["file_id"], "inner", salt_by=list(LINE_KEY))
+    fields = dictionary_fields(manifest, tables.export_files, tables.meta_lines, bound)
+    cells = lookup_join(wide, fields, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     cells = cells.select(
         "*",
         cell_text(cell_at("cells", "value_pos")).alias("value"),
         cell_text(cell_at("state_cells", "state_pos")).alias("entry_state"),
     )
 
-    labels = entry_state_scan(tables.export_files, tables.meta_lines).select(
+    labels = entry_state_scan(tables.export_files, tables.meta_lines, bound).select(
         "export", F.col("code").alias("entry_state"), F.col("label").alias("entry_state_label")
     )
-    labelled = lookup_join(cells, labels, ["export", "entry_state"], "left")
+    labelled = lookup_join(cells, labels, ["export", "entry_state"], "left", bound=bound)
     return labelled.select(F.col("path").alias("file"), *[c for c in CELL_COLUMNS if c != "file"]).select(*CELL_COLUMNS)
 
 
@@ -179,7 +184,7 @@ def cell_table(tables: ExportTables, check: bool = True) -> DataFrame:
     """One row per flagged field of every live form line, with value, mandatory flag, entry state and label."""
     cells = unfiltered_cells(tables, check)
     kept = keep_exports(cells)
-    return lookup_join(cells, kept, ["export"], "inner").select(*CELL_COLUMNS)
+    return lookup_join(cells, kept, ["export"], "inner", bound=tables.metadata_bound()).select(*CELL_COLUMNS)
 
 
 def skip_empty_exports(tables: ExportTables, min_cells: int = 2) -> DataFrame:
@@ -212,8 +217,9 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
     if kept is None:
         kept = keep_exports(unfiltered_cells(tables, check=False))
     files = manifest.where((F.col("kind") == "person") & ~F.col("path").contains("LabBio"))
-    files = lookup_join(files, kept, ["export"], "inner").select("file_id", "export", "path", "header")
-    lines = lookup_join(tables.form_lines, files, ["file_id"], "inner", salt_by=list(LINE_KEY))
+    bound = tables.metadata_bound()
+    files = lookup_join(files, kept, ["export"], "inner", bound=bound).select("file_id", "export", "path", "header")
+    lines = lookup_join(tables.form_lines, files, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     p_pos = F.coalesce(
         F.array_position(F.transform("header", lambda h: h.startswith(config.PATIENT_PREFIX)), True), F.lit(0)
     )
@@ -236,15 +242,15 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
     )
 
 
-def latest_snapshot(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+def latest_snapshot(cells: DataFrame, catalog: DataFrame, bound: int | None = None) -> DataFrame:
     """Cells of each centre's most recent export: greatest export date, then greatest export name.
 
     The choice is made among the exports present in the cell table, on the
     catalog's centre and date; exports without either are never chosen.
     """
     present = cells.select("export").distinct()
-    dated = lookup_join(present, catalog.select("export", "center", "export_date"), ["export"], "inner")
+    dated = lookup_join(present, catalog.select("export", "center", "export_date"), ["export"], "inner", bound=bound)
     dated = dated.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
     latest = dated.groupBy("center").agg(F.max(F.struct("export_date", "export")).alias("m"))
     chosen = latest.select(F.col("m.export").alias("export"))
-    return lookup_join(cells, chosen, ["export"], "inner").select(*CELL_COLUMNS)
+    return lookup_join(cells, chosen, ["export"], "inner", bound=bound).select(*CELL_COLUMNS)

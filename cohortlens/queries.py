@@ -92,19 +92,20 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def header_variants(spark: SparkSession, root: str) -> DataFrame:
     """form, header, files, exports, first_export_date, last_export_date per distinct form layout."""
-    return manifest.header_variants(_manifest(spark, root), _catalog(spark, root))
+    t = load_tables(spark, root)
+    return manifest.header_variants(_manifest(spark, root), _catalog(spark, root), t.metadata_bound())
 
 
 def form_records(spark: SparkSession, root: str) -> DataFrame:
     """Every form data line with export, path, form, organ, patient_id, document_id, container, entry_date, status."""
     t = load_tables(spark, root)
-    return lines.form_records(_manifest(spark, root), t.form_lines)
+    return lines.form_records(_manifest(spark, root), t.form_lines, bound=t.metadata_bound())
 
 
 def entry_state_scan(spark: SparkSession, root: str) -> DataFrame:
     """export, code, label, description of the entry-state codes of each export's first EntryStates file."""
     t = load_tables(spark, root)
-    return lines.entry_state_scan(t.export_files, t.meta_lines)
+    return lines.entry_state_scan(t.export_files, t.meta_lines, t.metadata_bound())
 
 
 # Ingest --------------------------------------------------------------------
@@ -132,7 +133,8 @@ def skip_empty_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The cells of each centre's most recent export."""
-    return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root))
+    bound = load_tables(spark, root).metadata_bound()
+    return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root), bound)
 
 
 # Profiling -----------------------------------------------------------------
@@ -140,26 +142,30 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def record_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """export, center, organ, form, status, lines."""
-    return quality.record_status_counts(form_records(spark, root), _catalog(spark, root))
+    bound = load_tables(spark, root).metadata_bound()
+    return quality.record_status_counts(form_records(spark, root), _catalog(spark, root), bound)
 
 
 def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """export, path, patient_id, document_id, lines, containers, identical."""
     t = load_tables(spark, root)
-    return quality.repeated_documents(lines.form_records(_manifest(spark, root), t.form_lines, keep=("cells",)))
+    recs = lines.form_records(_manifest(spark, root), t.form_lines, keep=("cells",), bound=t.metadata_bound())
+    return quality.repeated_documents(recs)
 
 
 def raw_field_cells(spark: SparkSession, root: str) -> DataFrame:
     """file_id, line_no, position, export, form, patient_id, document_id, field, value of every live form line."""
     t = load_tables(spark, root)
-    recs = lines.form_records(_manifest(spark, root), t.form_lines, keep=("cells", "header", "_p_pos"))
+    recs = lines.form_records(
+        _manifest(spark, root), t.form_lines, keep=("cells", "header", "_p_pos"), bound=t.metadata_bound()
+    )
     return quality.raw_field_cells(recs)
 
 
 def field_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """form, field, flags, exports, conflicting."""
     t = load_tables(spark, root)
-    return quality.field_dictionary(_manifest(spark, root), t.export_files, t.meta_lines)
+    return quality.field_dictionary(_manifest(spark, root), t.export_files, t.meta_lines, t.metadata_bound())
 
 
 def unmatched_entry_states(spark: SparkSession, root: str) -> DataFrame:
@@ -216,17 +222,19 @@ def population_by_export(spark: SparkSession, root: str) -> DataFrame:
 def sample_code_list(spark: SparkSession, root: str) -> DataFrame:
     """kind, code, meaning."""
     t = load_tables(spark, root)
-    return samples.sample_code_list(_manifest(spark, root), t.export_files, t.meta_lines)
+    return samples.sample_code_list(_manifest(spark, root), t.export_files, t.meta_lines, t.metadata_bound())
 
 
 def sample_records(spark: SparkSession, root: str) -> DataFrame:
     """kind, patient_id, document_id, container, entry_date, status, probe_id_lab, box_id_pos, type_code, center, organ, sample_type."""
     t = load_tables(spark, root)
     m = _manifest(spark, root)
+    bound = t.metadata_bound()
     return samples.sample_records(
-        samples.sample_lines(m, t.export_files, t.form_lines),
+        samples.sample_lines(m, t.form_lines, bound),
         population.patient_list(stored_cells(spark, root)),
-        samples.sample_code_list(m, t.export_files, t.meta_lines),
+        samples.sample_code_list(m, t.export_files, t.meta_lines, bound),
+        bound,
     )
 
 

@@ -55,8 +55,8 @@ def record_layout(files: DataFrame, header: str = "header") -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, layout: DataFrame) -> DataFrame:
-    joined = lookup_join(lines, layout, ["file_id"], "inner", salt_by=list(LINE_KEY))
+def _records(lines: DataFrame, layout: DataFrame, bound: int | None = None) -> DataFrame:
+    joined = lookup_join(lines, layout, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     cells = F.col("cells")
     return joined.select(
         "*",
@@ -68,7 +68,9 @@ def _records(lines: DataFrame, layout: DataFrame) -> DataFrame:
     ).drop("_d_pos", "_c_pos", "_s_pos", "_e_pos")
 
 
-def form_records(manifest: DataFrame, form_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def form_records(
+    manifest: DataFrame, form_lines: DataFrame, keep: Sequence[str] = (), bound: int | None = None
+) -> DataFrame:
     """Every line of every form data file, with its record columns found by header name.
 
     No line is dropped. `keep` names extra columns to carry along (the raw
@@ -77,15 +79,17 @@ def form_records(manifest: DataFrame, form_lines: DataFrame, keep: Sequence[str]
     files = manifest.where(F.col("kind") == "form").select(
         "file_id", "export", "path", "form", "organ", "header", "e_file_id", "m_file_id"
     )
-    recs = _records(form_lines, record_layout(files))
+    recs = _records(form_lines, record_layout(files), bound)
     return recs.select(*FORM_RECORD_COLUMNS, *keep)
 
 
-def state_records(manifest: DataFrame, export_files: DataFrame, state_lines: DataFrame) -> DataFrame:
+def state_records(
+    manifest: DataFrame, export_files: DataFrame, state_lines: DataFrame, bound: int | None = None
+) -> DataFrame:
     """Lines of the (E) sidecars of the form files, with patient, document and status by header name."""
     e_ids = manifest.where(F.col("kind") == "form").select(F.col("e_file_id").alias("file_id")).distinct()
     e_files = export_files.select("file_id", "header").join(e_ids, "file_id", "left_semi")
-    recs = _records(state_lines, record_layout(e_files))
+    recs = _records(state_lines, record_layout(e_files), bound)
     return recs.select(
         F.col("file_id").alias("e_file_id"),
         "line_no",
@@ -102,6 +106,7 @@ def named_cells(
     names: Mapping[str, str],
     keep_blank: bool = False,
     cleaned: bool = False,
+    bound: int | None = None,
 ) -> DataFrame:
     """Lines of the given files with one column per wanted header name.
 
@@ -115,7 +120,7 @@ def named_cells(
         return position_of("header", name)
 
     layout = files.select("*", *[locate(h).alias(f"_pos_{out}") for out, h in names.items()])
-    joined = lookup_join(lines, layout, ["file_id"], "inner", salt_by=list(LINE_KEY))
+    joined = lookup_join(lines, layout, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     null_texts = ("NA",) if keep_blank else config.NULL_TEXTS
     carried = [c for c in files.columns if c != "header"]
     return joined.select(
@@ -125,7 +130,9 @@ def named_cells(
     )
 
 
-def dictionary_lines(manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame) -> DataFrame:
+def dictionary_lines(
+    manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame, bound: int | None = None
+) -> DataFrame:
     """Lines of the (M) field dictionaries of the form files: (file_id of the form file, feld, pflichtfeld).
 
     'NA' is null and a blank flag stays ''.
@@ -133,16 +140,18 @@ def dictionary_lines(manifest: DataFrame, export_files: DataFrame, meta_lines: D
     forms = manifest.where((F.col("kind") == "form") & F.col("m_file_id").isNotNull())
     m_files = forms.select(F.col("file_id").alias("data_file_id"), "export", "form", F.col("m_file_id").alias("file_id"))
     m_files = m_files.join(export_files.select("file_id", "header"), "file_id", "inner")
-    out = named_cells(meta_lines, m_files, {"feld": "Feld", "pflichtfeld": "Pflichtfeld"}, keep_blank=True)
+    out = named_cells(meta_lines, m_files, {"feld": "Feld", "pflichtfeld": "Pflichtfeld"}, keep_blank=True, bound=bound)
     return out.select("data_file_id", "export", "form", F.col("file_id").alias("m_file_id"), "line_no", "feld", "pflichtfeld")
 
 
-def code_lines(manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame) -> DataFrame:
+def code_lines(
+    manifest: DataFrame, export_files: DataFrame, meta_lines: DataFrame, bound: int | None = None
+) -> DataFrame:
     """Lines of the (C) code lists of the sample files: (kind, feld, code, bedeutung)."""
     samples = manifest.where(F.col("kind").isin("blood", "other") & F.col("c_file_id").isNotNull())
     c_ids = samples.select("kind", F.col("c_file_id").alias("file_id")).distinct()
     c_files = c_ids.join(export_files.select("file_id", "header"), "file_id", "inner")
-    return named_cells(meta_lines, c_files, {"feld": "Feld", "code": "Code", "bedeutung": "Bedeutung"})
+    return named_cells(meta_lines, c_files, {"feld": "Feld", "code": "Code", "bedeutung": "Bedeutung"}, bound=bound)
 
 
 def entry_state_files(export_files: DataFrame) -> DataFrame:
@@ -154,8 +163,8 @@ def entry_state_files(export_files: DataFrame) -> DataFrame:
     )
 
 
-def entry_state_scan(export_files: DataFrame, meta_lines: DataFrame) -> DataFrame:
+def entry_state_scan(export_files: DataFrame, meta_lines: DataFrame, bound: int | None = None) -> DataFrame:
     """Labels of the entry-state codes per export, from rows whose description contains 'Zustand'."""
     files = entry_state_files(export_files)
-    rows = named_cells(meta_lines, files, {"code": "Code", "label": "Label", "description": "Beschreibung"})
+    rows = named_cells(meta_lines, files, {"code": "Code", "label": "Label", "description": "Beschreibung"}, bound=bound)
     return rows.where(F.col("description").contains("Zustand")).select("export", "code", "label", "description")

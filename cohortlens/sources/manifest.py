@@ -86,10 +86,10 @@ def export_manifest(export_files: DataFrame, forms: Sequence[tuple[str, ...]] =
     return files.join(found, "file_id", "left").select(*MANIFEST_COLUMNS, "header")
 
 
-def header_variants(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
+def header_variants(manifest: DataFrame, catalog: DataFrame, bound: int | None = None) -> DataFrame:
     """Distinct column layouts per form: how many files and exports use each, first and last export date."""
     forms = manifest.where((F.col("kind") == "form") & F.col("header").isNotNull())
-    dated = lookup_join(forms, catalog.select("export", "export_date"), ["export"], "left")
+    dated = lookup_join(forms, catalog.select("export", "export_date"), ["export"], "left", bound=bound)
     return dated.groupBy("form", "header").agg(
         F.count("*").alias("files"),
         F.countDistinct("export").alias("exports"),

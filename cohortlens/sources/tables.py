@@ -15,14 +15,15 @@ Cells are raw texts aligned by position with the file's header.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ("exports", "export_files", "form_lines", "state_lines", "meta_lines")
 
 
-@dataclass(frozen=True)
+@dataclass
 class ExportTables:
     """The five export tables as DataFrames."""
 
@@ -31,6 +32,21 @@ class ExportTables:
     form_lines: DataFrame
     state_lines: DataFrame
     meta_lines: DataFrame
+    _bound: int | None = field(default=None, repr=False)
+
+    def metadata_bound(self) -> int:
+        """Upper bound of the rows of any lookup table derived from the file metadata.
+
+        Manifests, layouts, catalogs, field tables, dictionaries, code lists and
+        state labels all have at most (files x (widest header + 1) + metadata
+        lines + deliveries) rows. Row counts of Parquet tables come from file
+        footers, so the check reads almost nothing; it runs once per tables.
+        """
+        if self._bound is None:
+            files = self.export_files.count()
+            width = self.export_files.agg(F.max(F.size("header")).alias("w")).collect()[0]["w"] or 0
+            self._bound = files * (max(int(width), 0) + 1) + self.meta_lines.count() + self.exports.count()
+        return self._bound
 
     @property
     def spark(self) -> SparkSession:
