@@ -48,4 +48,6 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_read(n)[1]}\n)" for n in order[:-1]]
     body = _read(name)[1]
-    return (f"WITH {', '.join(ctes)}\n{body}" if ctes else body)
+    if not ctes:
+        return body
+    return f"WITH {', '.join(ctes)}\nSELECT * FROM (\n{body}\n)"

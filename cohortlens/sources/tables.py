@@ -63,6 +63,7 @@ class ExportTables:
             form_lines=self.form_lines.join(ids, "file_id", "left_semi"),
             state_lines=self.state_lines.join(ids, "file_id", "left_semi"),
             meta_lines=self.meta_lines.join(ids, "file_id", "left_semi"),
+            _bound=self._bound,
         )
 
 
