@@ -27,12 +27,11 @@ from cohortlens.functions.text import cell_at, cell_text, id_text
 from cohortlens.operators.joins import lookup_join
 from cohortlens.sources.lines import (
     LINE_KEY,
+    read_records,
     dictionary_lines,
     entry_state_scan,
-    form_records,
-    state_records,
+    record_layout,
 )
-from cohortlens.sources.manifest import export_catalog, export_manifest
 from cohortlens.sources.tables import ExportTables
 
 CELL_COLUMNS = (
@@ -139,34 +138,73 @@ def dictionary_fields(
     return fields.join(dictionary, ["file_id", "field"], "inner").drop("m_file_id")
 
 
+def form_file_plan(tables: ExportTables) -> DataFrame:
+    """One row per form data file: its export, centre, date, form, organ, record-column positions,
+    (E) sidecar and the array of its dictionary-flagged fields (value and state positions, mandatory flag).
+
+    The array per file is bounded by the file's header, not by its lines.
+    The table is small and materialised, so every line is matched to it with
+    one broadcast join.
+    """
+
+    def build() -> DataFrame:
+        bound = tables.metadata_bound()
+        manifest = tables.manifest()
+        fields = dictionary_fields(manifest, tables.export_files, tables.meta_lines, bound)
+        packed = fields.groupBy("file_id").agg(
+            F.collect_list(F.struct("value_pos", "state_pos", "field", "mandatory")).alias("fields")
+        )
+        files = manifest.where(F.col("kind") == "form").select(
+            "file_id", "export", "path", "form", "organ", "header", "e_file_id"
+        )
+        files = record_layout(files).drop("header")
+        files = lookup_join(files, tables.catalog().select("export", "center", "export_date"), ["export"], "left", bound=bound)
+        return files.join(packed, "file_id", "inner")
+
+    return tables.derived("form_file_plan", build)
+
+
+def state_file_plan(tables: ExportTables) -> DataFrame:
+    """Record-column positions of every (E) sidecar of a form file, materialised."""
+
+    def build() -> DataFrame:
+        e_ids = tables.manifest().where(F.col("kind") == "form").select(F.col("e_file_id").alias("file_id")).distinct()
+        e_files = tables.export_files.select("file_id", "header").join(e_ids, "file_id", "left_semi")
+        return record_layout(e_files).drop("header")
+
+    return tables.derived("state_file_plan", build)
+
+
+def entry_labels(tables: ExportTables) -> DataFrame:
+    """(export, entry_state, entry_state_label) from each export's first EntryStates file, materialised."""
+    return tables.derived(
+        "entry_labels",
+        lambda: entry_state_scan(tables.export_files, tables.meta_lines, tables.metadata_bound()).select(
+            "export", F.col("code").alias("entry_state"), F.col("label").alias("entry_state_label")
+        ),
+    )
+
+
 def unfiltered_cells(tables: ExportTables, check: bool = True) -> DataFrame:
     """The cell table before exports with at most one cell are dropped."""
-    manifest = export_manifest(tables.export_files)
     if check:
-        check_sidecars(manifest)
-    catalog = export_catalog(tables.export_files, tables.exports)
+        check_sidecars(tables.manifest())
     bound = tables.metadata_bound()
 
-    data = form_records(manifest, tables.form_lines, keep=("cells", "e_file_id"), bound=bound)
-    data = data.where(F.col("status") >= 0)
-    data = lookup_join(data, catalog.select("export", "center", "export_date"), ["export"], "left", bound=bound)
-    states = state_records(manifest, tables.export_files, tables.state_lines, bound)
-    states = states.where(F.col("status") >= 0)
-    states = states.select("e_file_id", "patient_id", "document_id", "state_cells")
+    data = read_records(tables.form_lines, form_file_plan(tables), bound).where(F.col("status") >= 0)
+    states = read_records(tables.state_lines, state_file_plan(tables), bound).where(F.col("status") >= 0)
+    states = states.select(
+        F.col("file_id").alias("e_file_id"), "patient_id", "document_id", F.col("cells").alias("state_cells")
+    )
     wide = data.join(states, ["e_file_id", "patient_id", "document_id"], "left")
 
-    fields = dictionary_fields(manifest, tables.export_files, tables.meta_lines, bound)
-    cells = lookup_join(wide, fields, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
+    cells = wide.select("*", F.inline("fields"))
     cells = cells.select(
         "*",
         cell_text(cell_at("cells", "value_pos")).alias("value"),
         cell_text(cell_at("state_cells", "state_pos")).alias("entry_state"),
     )
-
-    labels = entry_state_scan(tables.export_files, tables.meta_lines, bound).select(
-        "export", F.col("code").alias("entry_state"), F.col("label").alias("entry_state_label")
-    )
-    labelled = lookup_join(cells, labels, ["export", "entry_state"], "left", bound=bound)
+    labelled = lookup_join(cells, entry_labels(tables), ["export", "entry_state"], "left", bound=bound)
     return labelled.select(F.col("path").alias("file"), *[c for c in CELL_COLUMNS if c != "file"]).select(*CELL_COLUMNS)
 
 
@@ -191,7 +229,7 @@ def skip_empty_exports(tables: ExportTables, min_cells: int = 2) -> DataFrame:
     """Per export: how many cells it yields, whether the ingest keeps it, and its person files."""
     cells = unfiltered_cells(tables)
     counts = export_cell_counts(cells)
-    manifest = export_manifest(tables.export_files)
+    manifest = tables.manifest()
     persons = (
         manifest.where((F.col("kind") == "person") & ~F.col("path").contains("LabBio"))
         .groupBy("export")
@@ -213,7 +251,7 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
     `kept` holds the names of the exports the cell table keeps; by default it
     is computed from the cell table.
     """
-    manifest = export_manifest(tables.export_files)
+    manifest = tables.manifest()
     if kept is None:
         kept = keep_exports(unfiltered_cells(tables, check=False))
     files = manifest.where((F.col("kind") == "person") & ~F.col("path").contains("LabBio"))

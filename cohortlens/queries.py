@@ -32,8 +32,16 @@ _lock = threading.Lock()
 _stored: dict[tuple[str, str], str] = {}
 
 
+_tables: dict[tuple[str, str], ExportTables] = {}
+
+
 def tables(spark: SparkSession, root: str) -> ExportTables:
-    return load_tables(spark, root)
+    """The export tables under root, loaded once per session so their derived metadata is reused."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    with _lock:
+        if key not in _tables:
+            _tables[key] = load_tables(spark, root)
+        return _tables[key]
 
 
 def _cells_path(spark: SparkSession, root: str) -> str:
@@ -45,7 +53,7 @@ def build_cell_table(spark: SparkSession, root: str, out: str | None = None) ->
 
     A rerun replaces both tables. Returns the cell table's folder.
     """
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     out = out or _cells_path(spark, root)
     write_cell_table(ingest.cell_table(t), out)
     # The stored table holds exactly the kept exports; listing its export
@@ -69,12 +77,11 @@ def stored_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    t = load_tables(spark, root)
-    return manifest.export_catalog(t.export_files, t.exports)
+    return tables(spark, root).catalog()
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    return manifest.export_manifest(load_tables(spark, root).export_files)
+    return tables(spark, root).manifest()
 
 
 # Sources -------------------------------------------------------------------
@@ -92,19 +99,19 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def header_variants(spark: SparkSession, root: str) -> DataFrame:
     """form, header, files, exports, first_export_date, last_export_date per distinct form layout."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     return manifest.header_variants(_manifest(spark, root), _catalog(spark, root), t.metadata_bound())
 
 
 def form_records(spark: SparkSession, root: str) -> DataFrame:
     """Every form data line with export, path, form, organ, patient_id, document_id, container, entry_date, status."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     return lines.form_records(_manifest(spark, root), t.form_lines, bound=t.metadata_bound())
 
 
 def entry_state_scan(spark: SparkSession, root: str) -> DataFrame:
     """export, code, label, description of the entry-state codes of each export's first EntryStates file."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     return lines.entry_state_scan(t.export_files, t.meta_lines, t.metadata_bound())
 
 
@@ -128,12 +135,12 @@ def person_variables(spark: SparkSession, root: str) -> DataFrame:
 
 def skip_empty_exports(spark: SparkSession, root: str) -> DataFrame:
     """export, cells, kept, person_files: what each export yields and whether the ingest keeps it."""
-    return ingest.skip_empty_exports(load_tables(spark, root))
+    return ingest.skip_empty_exports(tables(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The cells of each centre's most recent export."""
-    bound = load_tables(spark, root).metadata_bound()
+    bound = tables(spark, root).metadata_bound()
     return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root), bound)
 
 
@@ -142,20 +149,20 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def record_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """export, center, organ, form, status, lines."""
-    bound = load_tables(spark, root).metadata_bound()
+    bound = tables(spark, root).metadata_bound()
     return quality.record_status_counts(form_records(spark, root), _catalog(spark, root), bound)
 
 
 def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """export, path, patient_id, document_id, lines, containers, identical."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     recs = lines.form_records(_manifest(spark, root), t.form_lines, keep=("cells",), bound=t.metadata_bound())
     return quality.repeated_documents(recs)
 
 
 def raw_field_cells(spark: SparkSession, root: str) -> DataFrame:
     """file_id, line_no, position, export, form, patient_id, document_id, field, value of every live form line."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     recs = lines.form_records(
         _manifest(spark, root), t.form_lines, keep=("cells", "header", "_p_pos"), bound=t.metadata_bound()
     )
@@ -164,7 +171,7 @@ def raw_field_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def field_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """form, field, flags, exports, conflicting."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     return quality.field_dictionary(_manifest(spark, root), t.export_files, t.meta_lines, t.metadata_bound())
 
 
@@ -221,13 +228,13 @@ def population_by_export(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_code_list(spark: SparkSession, root: str) -> DataFrame:
     """kind, code, meaning."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     return samples.sample_code_list(_manifest(spark, root), t.export_files, t.meta_lines, t.metadata_bound())
 
 
 def sample_records(spark: SparkSession, root: str) -> DataFrame:
     """kind, patient_id, document_id, container, entry_date, status, probe_id_lab, box_id_pos, type_code, center, organ, sample_type."""
-    t = load_tables(spark, root)
+    t = tables(spark, root)
     m = _manifest(spark, root)
     bound = t.metadata_bound()
     return samples.sample_records(

@@ -50,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -68,3 +70,15 @@ def store_dir(spark: SparkSession, root: str) -> str:
     base = spark.conf.get(STORE_CONF, None) or os.path.join(checkpoint_dir(spark), "cohortlens-store")
     digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:16]
     return os.path.join(base, digest)
+
+
+def materialize(df):
+    """Keep a small derived table (file metadata) in executor memory, spilling to disk.
+
+    It is built by the first plan that reads it and reused by every later one
+    instead of being derived again. Its lineage is a few scans of the file
+    listing, so a lost block is cheap to recompute.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -55,7 +55,8 @@ def record_layout(files: DataFrame, header: str = "header") -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, layout: DataFrame, bound: int | None = None) -> DataFrame:
+def read_records(lines: DataFrame, layout: DataFrame, bound: int | None = None) -> DataFrame:
+    """Lines matched to their file layout, with patient, document, container, entry date and status read by position."""
     joined = lookup_join(lines, layout, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     cells = F.col("cells")
     return joined.select(
@@ -79,7 +80,7 @@ def form_records(
     files = manifest.where(F.col("kind") == "form").select(
         "file_id", "export", "path", "form", "organ", "header", "e_file_id", "m_file_id"
     )
-    recs = _records(form_lines, record_layout(files), bound)
+    recs = read_records(form_lines, record_layout(files), bound)
     return recs.select(*FORM_RECORD_COLUMNS, *keep)
 
 
@@ -89,7 +90,7 @@ def state_records(
     """Lines of the (E) sidecars of the form files, with patient, document and status by header name."""
     e_ids = manifest.where(F.col("kind") == "form").select(F.col("e_file_id").alias("file_id")).distinct()
     e_files = export_files.select("file_id", "header").join(e_ids, "file_id", "left_semi")
-    recs = _records(state_lines, record_layout(e_files), bound)
+    recs = read_records(state_lines, record_layout(e_files), bound)
     return recs.select(
         F.col("file_id").alias("e_file_id"),
         "line_no",

@@ -20,6 +20,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
+from cohortlens.sources.manifest import export_catalog, export_manifest
+
 TABLE_NAMES = ("exports", "export_files", "form_lines", "state_lines", "meta_lines")
 
 
@@ -33,6 +36,21 @@ class ExportTables:
     state_lines: DataFrame
     meta_lines: DataFrame
     _bound: int | None = field(default=None, repr=False)
+    _derived: dict = field(default_factory=dict, repr=False)
+
+    def derived(self, key: str, build) -> DataFrame:
+        """A small table derived from the file metadata, built and materialised once per tables."""
+        if key not in self._derived:
+            self._derived[key] = materialize(build())
+        return self._derived[key]
+
+    def manifest(self) -> DataFrame:
+        """export_manifest of these tables (with headers), materialised."""
+        return self.derived("manifest", lambda: export_manifest(self.export_files))
+
+    def catalog(self) -> DataFrame:
+        """export_catalog of these tables, materialised."""
+        return self.derived("catalog", lambda: export_catalog(self.export_files, self.exports))
 
     def metadata_bound(self) -> int:
         """Upper bound of the rows of any lookup table derived from the file metadata.
