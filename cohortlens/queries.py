@@ -28,7 +28,7 @@ from cohortlens.session import store_dir
 from cohortlens.sources import lines, manifest
 from cohortlens.sources.tables import ExportTables, load_tables
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _stored: dict[tuple[str, str], str] = {}
 
 
