@@ -41,23 +41,30 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_local_checkpoints: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    In local mode, when the setting is unset, a fresh folder is made and set;
-    on a cluster an unset folder is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    In local mode, when the setting is unset, a fresh folder is made once per
+    application and used as the context's checkpoint folder; on a cluster an
+    unset folder is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _local_checkpoints.get(sc.applicationId)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="cohortlens-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
+    _local_checkpoints[sc.applicationId] = folder
     return folder
 
 

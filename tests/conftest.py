@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cohortlens.session import local_session
+from cohortlens.session import checkpoint_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="cohortlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_dir(session)
     yield session
 
 
