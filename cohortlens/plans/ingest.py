@@ -283,12 +283,11 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
 def latest_snapshot(cells: DataFrame, catalog: DataFrame, bound: int | None = None) -> DataFrame:
     """Cells of each centre's most recent export: greatest export date, then greatest export name.
 
-    The choice is made among the exports present in the cell table, on the
-    catalog's centre and date; exports without either are never chosen.
+    The most recent export is chosen from the whole export catalog; exports
+    without a centre or a date are never chosen. A centre whose most recent
+    export yields no cells therefore has no rows.
     """
-    present = cells.select("export").distinct()
-    dated = lookup_join(present, catalog.select("export", "center", "export_date"), ["export"], "inner", bound=bound)
-    dated = dated.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
+    dated = catalog.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
     latest = dated.groupBy("center").agg(F.max(F.struct("export_date", "export")).alias("m"))
     chosen = latest.select(F.col("m.export").alias("export"))
     return lookup_join(cells, chosen, ["export"], "inner", bound=bound).select(*CELL_COLUMNS)

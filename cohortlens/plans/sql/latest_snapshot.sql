@@ -1,9 +1,7 @@
 -- uses: cell_table, export_catalog
--- Cells of each centre's most recent export among those the cell table holds.
-WITH present AS (
-  SELECT DISTINCT k.export, k.center, k.export_date FROM cell_table c JOIN export_catalog k USING (export)
-  WHERE k.center IS NOT NULL AND k.export_date IS NOT NULL
-), chosen AS (
-  SELECT center, arg_max(export, (export_date, export)) AS export FROM present GROUP BY center
+-- Cells of each centre's most recent export in the catalog.
+WITH chosen AS (
+  SELECT center, arg_max(export, (export_date, export)) AS export FROM export_catalog
+  WHERE center IS NOT NULL AND export_date IS NOT NULL GROUP BY center
 )
 SELECT * FROM cell_table WHERE export IN (SELECT export FROM chosen)
