@@ -218,10 +218,35 @@ def keep_exports(cells: DataFrame, min_cells: int = 2) -> DataFrame:
     return export_cell_counts(cells).where(F.col("cells") >= min_cells).select("export")
 
 
+def kept_export_names(tables: ExportTables, min_cells: int = 2) -> DataFrame:
+    """Names of the exports that yield at least min_cells cells, mostly without the entry-state join.
+
+    Every live line yields at least one cell per flagged field of its file
+    (the state and label joins only add rows), so the number of live lines
+    times flagged fields is a lower bound of an export's cells. Exports whose
+    bound reaches min_cells are kept and exports with bound 0 are dropped
+    without any join; only exports with a bound in between are counted
+    exactly, on their own lines. The per-export bounds are one small row per
+    export with cells.
+    """
+    spark = tables.spark
+    bound = tables.metadata_bound()
+    lines = read_records(tables.form_lines, form_file_plan(tables), bound).where(F.col("status") >= 0)
+    lower = lines.groupBy("export").agg(F.sum(F.size("fields")).alias("lower")).where(F.col("lower") > 0)
+    rows = lower.collect()
+    kept = [r["export"] for r in rows if r["lower"] >= min_cells]
+    unsure = [r["export"] for r in rows if r["lower"] < min_cells]
+    if unsure:
+        names = spark.createDataFrame([(e,) for e in unsure], "export string")
+        exact = export_cell_counts(unfiltered_cells(tables.only_exports(names), check=False))
+        kept += [r["export"] for r in exact.where(F.col("cells") >= min_cells).collect()]
+    return spark.createDataFrame([(e,) for e in kept], "export string")
+
+
 def cell_table(tables: ExportTables, check: bool = True) -> DataFrame:
     """One row per flagged field of every live form line, with value, mandatory flag, entry state and label."""
     cells = unfiltered_cells(tables, check)
-    kept = keep_exports(cells)
+    kept = kept_export_names(tables)
     return lookup_join(cells, kept, ["export"], "inner", bound=tables.metadata_bound()).select(*CELL_COLUMNS)
 
 

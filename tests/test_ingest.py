@@ -98,3 +98,15 @@ def test_form_records_keep_every_line(spark):
     t = b.tables(spark)
     recs = lines.form_records(t.manifest(), t.form_lines).where("form = 'Recipient_Information'")
     assert sorted(r.status if r.status is not None else -99 for r in recs.collect()) == [-99, -99, -99, 2]
+
+
+def test_one_line_export_kept_when_states_repeat(spark):
+    b = ExportBuilder()
+    small_export(b)
+    # Made-up export with one live line and one flagged field, but two matching state lines: two cells.
+    b.export("MRI_20200701")
+    b.form("MRI_20200701", "Lunge/General_information.csv", HEADER, [["1", "D", "C", "2", "x", "y", "z"]],
+           states=[["1", "D", "C", "2", "1", "1", "1"], ["1", "D", "C2", "2", "3", "1", "1"]],
+           dictionary=[["TxDate", "Ja"]])
+    cells = ingest.cell_table(b.tables(spark)).where("export = 'MRI_20200701'")
+    assert sorted(r.entry_state for r in cells.collect()) == ["1", "3"]
