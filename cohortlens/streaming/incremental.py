@@ -64,10 +64,11 @@ def start_export_stream(
     `root` holds the export tables. With `available_now`, the query processes
     what the inbox holds and stops; otherwise it keeps watching the inbox.
     """
-    tables = load_tables(spark, root)
-    tables.metadata_bound()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The tables are listed again for every micro-batch: a delivery's files and lines
+        # arrive in them together with its announcement.
+        tables = load_tables(spark, root)
         ordered = batch.orderBy(F.col("delivered_at").asc_nulls_last(), "export_id")
         ingest_announced(tables, ordered, store)
 
