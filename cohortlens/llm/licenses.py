@@ -219,41 +219,40 @@ def license_report(docs: DataFrame, rules: Sequence[Rule] | None = None) -> Data
     repeated rows are reported each; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    gate = text.rlike(GATE)
+    # A text without a keyword is null from here on, which the later steps skip.
     read = docs.select(
         "doc_id",
         F.regexp_count(text, F.lit(ANY_CASE_WORD)).cast("bigint").alias("n_words"),
-        F.when(gate, _lower(text)).alias("_text"),
+        F.when(text.rlike(GATE), _lower(text)).alias("_text"),
     )
-    plain, gated = read.where("_text is null"), read.where("_text is not null")
-    words = gated.select(
+    words = read.select(
         "doc_id",
         "n_words",
         F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("_words"),
         F.regexp_replace("_text", r"\s+", " ").alias("_flat"),
     )
-    places = [_labelled(_places(F.col("_words"), phrase), label) for phrase, label in BASE_PHRASES]
+    places = F.concat(*(_labelled(_places(F.col("_words"), phrase), label) for phrase, label in BASE_PHRASES))
+    found = matches(F.col("_flat"), rules or signature_rules())
     matched = words.select(
-        "doc_id", "n_words", F.concat(*places).alias("_base"), matches(F.col("_flat"), rules or signature_rules()).alias("_all")
+        "doc_id",
+        "n_words",
+        F.when(F.col("_words").isNotNull(), places).alias("_base"),
+        F.when(F.col("_flat").isNotNull(), found).alias("_all"),
     )
     scanned = matched.select("doc_id", "n_words", "_base", strongest("_all").alias("detections"))
     starts, base = F.col("_base.at"), F.col("_base.label")
-    found = scanned.select(
+    labels = F.array_union(base, F.col("detections.label"))
+    weight = F.greatest(
+        F.coalesce(F.array_max("detections.weight"), F.lit(0.0)), F.when(F.size("_base") > 0, 0.7).otherwise(0.0)
+    )
+    return scanned.select(
         "doc_id",
         "n_words",
-        F.size("_base").cast("bigint").alias("n_base"),
+        F.coalesce(F.array_size("_base"), F.lit(0)).cast("bigint").alias("n_base"),
         F.array_min(starts).cast("bigint").alias("first_word"),
         F.array_max(starts).cast("bigint").alias("last_word"),
-        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, F.col("detections.label"))), ",").alias("labels"),
-        F.greatest(
-            F.coalesce(F.array_max("detections.weight"), F.lit(0.0)), F.when(F.size("_base") > 0, 0.7).otherwise(0.0)
-        ).alias("score"),
+        F.coalesce(F.array_join(F.array_sort(F.array_distinct(base)), ","), F.lit("")).alias("base_labels"),
+        F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit("")).alias("labels"),
+        weight.alias("score"),
         "detections",
     )
-    nothing = {
-        "n_base": F.lit(0).cast("bigint"), "first_word": F.lit(None).cast("bigint"), "last_word": F.lit(None).cast("bigint"),
-        "base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0),
-        "detections": F.lit(None).cast(found.schema["detections"].dataType),
-    }
-    return found.unionByName(plain.drop("_text").withColumns(nothing))

@@ -5,9 +5,11 @@ root holds documents, embeddings, labels and benchmark as `<name>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import exact_copies, licenses, mixing, secrets
+from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, secrets
 from cohortlens.llm.common import table
 
 
@@ -29,3 +31,32 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, n_assign, n_access, n_hex, base_sha256, spans of every document."""
     return secrets.find_secrets(table(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """doc_id, n_tokens, ids_sha256, decoded_sha256 of every document.
+
+    tokenizer is the file of a word-level byte-pair vocabulary, by default the
+    49k one in the folder that TOKENIZER_DIR names.
+    """
+    return bpe.round_trips(table(spark, root, "documents"), tokenizer or default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, held_out, score, predicted of every document."""
+    return quality.quality_report(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """query_id, rank, vec_id, score: the five nearest vectors of every vector whose id is divisible by 50."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def target_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_words, target_loss, background_loss, score of every document, the benchmark texts being the target."""
+    return language_model.cross_entropy_difference(table(spark, root, "documents"), table(spark, root, "benchmark"))
