@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, secrets
+from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, secrets, similar_texts
 from cohortlens.llm.common import table
 
 
@@ -60,3 +60,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, n_words, target_loss, background_loss, score of every document, the benchmark texts being the target."""
     return language_model.cross_entropy_difference(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_shingles, component_id of every document."""
+    return similar_texts.similar_groups(table(spark, root, "documents"))
