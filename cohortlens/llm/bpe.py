@@ -24,8 +24,10 @@ from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.llm.common import map_batches
 
@@ -326,6 +328,31 @@ def codec(source: str) -> Codec:
     return Codec(source)
 
 
+def _read(docs: DataFrame, tokenizer: str):
+    """The tokenizer file's text, read on the driver and shared with the tasks."""
+    with open(tokenizer, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
+def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """docs with n_tokens and tokens (array of ids) in place of text; a null text has no tokens."""
+    source = _read(docs, tokenizer)
+    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "tokens")]
+
+    def work(batch: pa.RecordBatch) -> dict[str, object]:
+        own = codec(source.value)
+        ids = [np.fromstring(own.round_trip(text.as_py() or "")[0], np.int32, sep=" ") for text in batch.column(len(kept))]
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return dict(zip(kept, batch.columns, strict=False)) | {"n_tokens": pa.array(np.diff(ends)), "tokens": tokens}
+
+    rows = docs.select(*(F.col(f"`{c}`") for c in kept), "text")
+    schema = rows.select(
+        *(F.col(f"`{c}`") for c in kept), F.lit(0).cast("bigint").alias("n_tokens"), F.array(F.lit(0)).alias("tokens")
+    ).schema
+    return map_batches(rows, work, schema)
+
+
 def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
@@ -334,8 +361,7 @@ def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
     decode to. A null text counts as empty and has no tokens; repeated rows
     are encoded each; an empty table gives an empty result.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        source = docs.sparkSession.sparkContext.broadcast(file.read())
+    source = _read(docs, tokenizer)
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         own = codec(source.value)

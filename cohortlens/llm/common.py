@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlens.session import checkpoint_dir
 
@@ -37,7 +38,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str
+    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object] | None], schema: str | StructType
 ) -> DataFrame:
     """Apply work to each Arrow batch of df; it returns columns named as in schema, or None for no rows."""
 

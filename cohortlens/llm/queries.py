@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, secrets, similar_texts
+from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, repeated_passages, secrets, similar_texts
 from cohortlens.llm.common import table
 
 
@@ -65,3 +66,10 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
 def similar_text_groups(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, n_shingles, component_id of every document."""
     return similar_texts.similar_groups(table(spark, root, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 of every document."""
+    return repeated_passages.remove_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
