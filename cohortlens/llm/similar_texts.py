@@ -32,6 +32,9 @@ from cohortlens.llm.components import components
 WORDS = 5
 #: Texts link from this similarity, in hundredths.
 SIMILAR = 75
+#: Shingles, in hundredths of a text, that are compared beyond the least number needed: they tell
+#: texts that share a passage from texts that may link.
+SURPLUS = 15
 #: Slots of the shingle frequency sketch, cut into chunks that are summed apart.
 SLOTS, CHUNK = 1 << 20, 1 << 14
 #: Shingles in one region that a task joins in memory.
@@ -137,13 +140,26 @@ def _rarity(profiles: DataFrame) -> np.ndarray:
 
 
 def _rare_part(own: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The rarest shingles, as many as a text must have at least one of in common with any text it links with."""
+    """The rarest shingles, so many that a text shares at least _needed of them with any text it links with.
+
+    Of two texts that link, each misses at most a quarter of its shingles in
+    the other. In a common order, one more than that makes one shared shingle
+    certain, and every further one makes one more certain.
+    """
     order = np.argsort(ranks[own & np.uint64(SLOTS - 1)], kind="stable")
-    return own[order[: len(own) - -(-SIMILAR * len(own) // 100) + 1]]
+    return own[order[: len(own) - -(-SIMILAR * len(own) // 100) + 1 + SURPLUS * len(own) // 100]]
+
+
+def _needed(size: Column) -> Column:
+    """Rare shingles that a linked text shares for certain; the smallest partner has three quarters of its size."""
+    return 1 + F.floor(F.ceil(size * SIMILAR / 100) * SURPLUS / 100)
 
 
 def _regions(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """region, set_id: for each rare shingle that several sets share, all of them in the region of the smallest."""
+    """region, set_id, n: for each rare shingle that several sets share, all of them in the region of the smallest.
+
+    n is the number of the set's rare shingles that put it there.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,20 +179,49 @@ def _regions(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by shingle, then set: the first set of a shingle is its pivot."""
-        last, pivot = None, 0
+        """Rows come by shingle, then set: the first set of a shingle is its pivot, and counts once others follow."""
+        last, pivot, alone = None, 0, False
         for batch in batches:
             keys, sets = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             first = np.concatenate(([last is None or keys[0] != last], keys[1:] != keys[:-1]))
             pivots = np.concatenate(([pivot], sets[first]))[np.cumsum(first)]
-            last, pivot = keys[-1], pivots[-1]
             apart = sets != pivots
-            pairs = np.unique(np.stack((pivots[apart], sets[apart]), 1), axis=0)
-            yield pa.RecordBatch.from_pydict({"region": pairs[:, 0], "set_id": pairs[:, 1]})
+            # The first other set of a shingle brings its pivot in; copies of a set may stand in several rows.
+            others, group = np.cumsum(apart), np.cumsum(first)
+            before = np.concatenate(([0 if alone else -1], others[first]))
+            second = apart & (others - before[group] == 1)
+            alone = bool(others[-1] == before[group[-1]])
+            last, pivot = keys[-1], pivots[-1]
+            pairs = np.concatenate((np.stack((pivots[apart], sets[apart]), 1), np.stack((pivots[second], pivots[second]), 1)))
+            pairs, counts = np.unique(pairs, axis=0, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"region": pairs[:, 0], "set_id": pairs[:, 1], "n": counts})
 
     rows = docs.select("text").mapInArrow(rare, "shingle bigint, set_id bigint")
     met = rows.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-    return met.mapInArrow(gather, "region bigint, set_id bigint").distinct()
+    return met.mapInArrow(gather, "region bigint, set_id bigint, n bigint").groupBy("region", "set_id").agg(F.sum("n").alias("n"))
+
+
+def _needed_regions(near: DataFrame, profiles: DataFrame) -> DataFrame:
+    """region, set_id without the sets that share too little to link, and the regions that lie wholly within another.
+
+    A pivot that is itself a member of other regions has the smallest of them
+    as parent; if all its members are there too, they are compared there.
+    """
+    sizes = profiles.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("_size"))
+    enough = near.groupBy("set_id").agg(F.sum("n").alias("_n")).join(sizes, "set_id").where(F.col("_n") >= _needed(F.col("_size")))
+    linked = stored(near.join(enough.select("set_id"), "set_id", "left_semi").select("region", "set_id"), "region-members")
+    several = linked.groupBy("region").count().where("count > 1").select("region")
+    members = stored(linked.join(several, "region", "left_semi"), "region-members")
+    parents = members.where("region <> set_id").groupBy("set_id").agg(F.min("region").alias("parent"))
+    there = members.select(F.col("region").alias("parent"), "set_id", F.lit(1).alias("_there"))
+    outside = (
+        members.join(parents.withColumnRenamed("set_id", "region"), "region", "left")
+        .join(there, ["parent", "set_id"], "left")
+        .where("_there is null")
+        .select("region")
+        .distinct()
+    )
+    return stored(members.join(outside, "region", "left_semi"), "region-members")
 
 
 def _few(ids: DataFrame) -> DataFrame:
@@ -186,7 +231,7 @@ def _few(ids: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame:
     """set_id, shingles of the sets in any region, each taken from one document."""
-    wanted = members.select("set_id").union(members.select("region")).distinct()
+    wanted = members.select("set_id").distinct()
     chosen = stored(
         profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id").select("doc_id"),
         "region-documents",
@@ -201,7 +246,7 @@ def _sets(docs: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame
 
     texts = docs.join(_few(chosen), "doc_id", "left_semi").select("text")
     found = texts.mapInArrow(run, "set_id bigint, shingles binary")
-    return stored(found.where("set_id is not null").dropDuplicates(["set_id"]), "region-sets")
+    return stored(found.where("set_id is not null"), "region-sets")
 
 
 class _Region:
@@ -342,9 +387,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     profiles = _profiles(docs)
     rows = profiles.where("chunk is null")
-    near = _regions(docs, _rarity(profiles))
-    members = stored(near, "region-members")
-    members = members.unionByName(members.select("region", F.col("region").alias("set_id")).distinct())
+    members = _needed_regions(stored(_regions(docs, _rarity(profiles)), "region-pairs"), rows)
     roots = components(_links(members, _sets(docs, rows, members)))
     named = rows.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("_group")
