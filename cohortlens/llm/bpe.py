@@ -33,7 +33,8 @@ from cohortlens.llm.common import map_batches
 
 #: Unicode White_Space characters, which the word pattern excludes.
 UNICODE_SPACE = "\t-\r\x20\x85\xa0  -     　"
-MEMO_WORDS = 200_000
+MEMO_WORDS = 100_000
+MEMO_PAIRS = 200_000
 MEMO_LENGTH = 64
 
 
@@ -141,7 +142,7 @@ class MergeList:
     def compatible(self, left: str, right: str) -> bool:
         fits = self._fits.get((left, right))
         if fits is None:
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) >= MEMO_PAIRS:
                 self._fits.clear()
             fits = self._fits[left, right] = self._borders(left, right)
         return fits

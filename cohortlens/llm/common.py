@@ -55,7 +55,7 @@ def map_batches(
 class WordHashes(dict):
     """Stable 32-bit hashes of words, remembered for up to `most` words."""
 
-    def __init__(self, most: int = 500_000) -> None:
+    def __init__(self, most: int = 150_000) -> None:
         super().__init__()
         self.most = most
 

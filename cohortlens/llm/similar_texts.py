@@ -51,7 +51,7 @@ class _WordCodes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         code = self[word] = xxhash.xxh3_64_intdigest(word)
         return code
