@@ -90,10 +90,12 @@ def check_sidecars(manifest: DataFrame, max_listed: int = 20) -> None:
     ).select("export", "path", F.col("e_file_id").isNull().alias("no_e"), F.col("m_file_id").isNull().alias("no_m"))
     found = missing.orderBy("export", "path").limit(max_listed).collect()
     if found:
+        total = len(found) if len(found) < max_listed else missing.count()
         names = ", ".join(
             f"{r['export']}/{r['path']} (missing {'(E)' if r['no_e'] else ''}{'(M)' if r['no_m'] else ''})" for r in found
         )
-        raise MissingSidecarError(f"form files without sidecar: {names}")
+        more = f" and {total - len(found)} more" if total > len(found) else ""
+        raise MissingSidecarError(f"{total} form files without sidecar: {names}{more}")
 
 
 def record_fields(manifest: DataFrame, export_files: DataFrame, bound: int | None = None) -> DataFrame:
@@ -305,7 +307,7 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
     )
 
 
-def latest_snapshot(cells: DataFrame, catalog: DataFrame, bound: int | None = None) -> DataFrame:
+def latest_snapshot(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cells of each centre's most recent export: greatest export date, then greatest export name.
 
     The most recent export is chosen from the whole export catalog; exports
@@ -314,5 +316,6 @@ def latest_snapshot(cells: DataFrame, catalog: DataFrame, bound: int | None = No
     """
     dated = catalog.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
     latest = dated.groupBy("center").agg(F.max(F.struct("export_date", "export")).alias("m"))
-    chosen = latest.select(F.col("m.export").alias("export"))
-    return lookup_join(cells, chosen, ["export"], "inner", bound=bound).select(*CELL_COLUMNS)
+    # One name per centre; as constants they prune the stored table's export partitions.
+    chosen = [row["export"] for row in latest.select(F.col("m.export").alias("export")).collect()]
+    return cells.where(F.col("export").isin(chosen)).select(*CELL_COLUMNS)

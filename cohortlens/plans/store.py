@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.plans.ingest import CELL_COLUMNS, CELL_SCHEMA, PERSON_COLUMNS, PERSON_SCHEMA
 
@@ -31,15 +33,47 @@ def write_cell_table(cells: DataFrame, path: str) -> None:
     )
 
 
-def write_cell_partitions(cells: DataFrame, path: str) -> None:
-    """Replace only the (export, form) partitions present in cells; other exports stay."""
-    (
-        cells.hint("rebalance", *CELL_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*CELL_PARTITIONS)
-        .parquet(path)
+def record_version(spark: SparkSession, base: str, mark: int, folder: str) -> None:
+    """Note that folder holds the complete tables made from the listing with this mark."""
+    spark.createDataFrame([(mark, folder)], "mark bigint, folder string").withColumn(
+        "made_at", F.current_timestamp()
+    ).coalesce(1).write.mode("append").parquet(os.path.join(base, "versions"))
+
+
+def find_version(spark: SparkSession, base: str, mark: int) -> str | None:
+    """The newest recorded folder for the mark."""
+    versions = os.path.join(base, "versions")
+    if not table_exists(spark, versions):
+        return None
+    newest = spark.read.parquet(versions).where(F.col("mark") == mark).orderBy(F.desc("made_at")).first()
+    return newest["folder"] if newest else None
+
+
+def write_delivery(cells: DataFrame, announced: DataFrame, store: str, number: int) -> None:
+    """Store the cells of the announced exports as one numbered delivery, which takes the place of their earlier ones.
+
+    The cells are written first and the list of exports last: until then the
+    earlier deliveries stay valid. Writing a number again replaces it.
+    """
+    parts = (
+        (cells.hint("rebalance", *CELL_PARTITIONS), "cells", ("delivery", *CELL_PARTITIONS)),
+        (announced.select("export").distinct().coalesce(1), "deliveries", ("delivery",)),
     )
+    for rows, name, columns in parts:
+        rows.withColumn("delivery", F.lit(number)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*columns).parquet(os.path.join(store, name))
+
+
+def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """The cells of every export's last delivery; empty before the first one."""
+    if not table_exists(spark, os.path.join(store, "deliveries")):
+        return spark.createDataFrame([], CELL_SCHEMA).select(*CELL_COLUMNS)
+    done = spark.read.schema("export string, delivery bigint").parquet(os.path.join(store, "deliveries"))
+    last = done.groupBy("export").agg(F.max("delivery").alias("delivery"))
+    schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("delivery", T.LongType())])
+    cells = spark.read.schema(schema).parquet(os.path.join(store, "cells"))
+    return cells.join(last, ["export", "delivery"], "left_semi").select(*CELL_COLUMNS)
 
 
 def read_cell_table(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +93,7 @@ def read_person_variables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write left its _SUCCESS marker in the folder (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    """Whether a write has put files into the folder (any Hadoop file system)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(folder)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder))

@@ -1,9 +1,10 @@
 """Jobs over a folder of export tables: each takes (spark, root) and returns a DataFrame.
 
 `root` holds the five export tables as `<name>.parquet`. The reports share one
-cell table: the first job that needs it ingests the exports, writes the table
-(partitioned by export and form) to the session's store folder and reads it
-back; later jobs in the same session read the stored table. Each job states
+cell table: the first job that needs it ingests the exports and writes the
+table (partitioned by export and form) to the store folder; later jobs, also of
+later sessions with the same store, read it until the listing of files or
+deliveries changes. Each job states
 its result columns in its docstring.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from cohortlens import config
 from cohortlens.plans import followup, ingest, missingness, population, quality, samples
 from cohortlens.plans.store import (
+    find_version,
     read_cell_table,
     read_person_variables,
+    record_version,
     write_cell_table,
     write_person_variables,
 )
@@ -29,51 +33,55 @@ from cohortlens.sources import lines, manifest
 from cohortlens.sources.tables import ExportTables, load_tables
 
 _lock = threading.RLock()
-_stored: dict[tuple[str, str], str] = {}
-
-
-_tables: dict[tuple[str, str], ExportTables] = {}
+_tables: dict[tuple[str, str], tuple[int, ExportTables]] = {}
 
 
 def tables(spark: SparkSession, root: str) -> ExportTables:
-    """The export tables under root, loaded once per session so their derived metadata is reused."""
+    """The export tables under root as they are now.
+
+    Metadata derived from them is reused while the listing of files and
+    deliveries stays the same, and released when it changes.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(root))
     with _lock:
-        if key not in _tables:
-            _tables[key] = load_tables(spark, root)
-        return _tables[key]
+        fresh = load_tables(spark, root)
+        mark = fresh.listing_mark()
+        known = _tables.get(key)
+        if known is None or known[0] != mark:
+            if known is not None:
+                known[1].release()
+            _tables[key] = known = (mark, fresh)
+        return known[1]
 
 
-def _cells_path(spark: SparkSession, root: str) -> str:
-    return os.path.join(store_dir(spark, root), "cell_table")
+def build_cell_table(spark: SparkSession, root: str) -> str:
+    """Ingest every export under root into a new version of the cell table, the person variables beside it.
 
-
-def build_cell_table(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Ingest every export under root into the stored cell table and the person variables beside it.
-
-    A rerun replaces both tables. Returns the cell table's folder.
+    The version is recorded once both are complete, so a failed run leaves the
+    previous one in use. Returns the version's folder.
     """
     t = tables(spark, root)
-    out = out or _cells_path(spark, root)
-    write_cell_table(ingest.cell_table(t), out)
+    base = store_dir(spark, root)
+    out = os.path.join(base, f"version-{uuid.uuid4().hex}")
+    write_cell_table(ingest.cell_table(t), os.path.join(out, "cell_table"))
     # The stored table holds exactly the kept exports; listing its export
     # partitions reads no data files.
-    kept = read_cell_table(spark, out).select("export").distinct()
-    write_person_variables(
-        ingest.person_variables(t, kept=kept), os.path.join(os.path.dirname(out), "person_variables")
-    )
+    kept = read_cell_table(spark, os.path.join(out, "cell_table")).select("export").distinct()
+    write_person_variables(ingest.person_variables(t, kept=kept), os.path.join(out, "person_variables"))
+    record_version(spark, base, t.listing_mark(), out)
     return out
 
 
-def stored_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The cell table of root, ingested once per session and then read from the store."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+def _version(spark: SparkSession, root: str) -> str:
+    """The newest stored version made from the present listing, of this session or an earlier one; ingested if there is none."""
     with _lock:
-        path = _stored.get(key)
-        if path is None:
-            path = build_cell_table(spark, root)
-            _stored[key] = path
-    return read_cell_table(spark, path)
+        found = find_version(spark, store_dir(spark, root), tables(spark, root).listing_mark())
+        return found or build_cell_table(spark, root)
+
+
+def stored_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The cell table of root, read from the store."""
+    return read_cell_table(spark, os.path.join(_version(spark, root), "cell_table"))
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -120,17 +128,12 @@ def entry_state_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_table(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all exports, store the cell table partitioned by export and form, and return it."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
-    path = build_cell_table(spark, root)
-    with _lock:
-        _stored[key] = path
-    return read_cell_table(spark, path)
+    return read_cell_table(spark, os.path.join(build_cell_table(spark, root), "cell_table"))
 
 
 def person_variables(spark: SparkSession, root: str) -> DataFrame:
     """export, file, patient_id, field, value of the person files of the kept exports (stored beside the cells)."""
-    stored_cells(spark, root)
-    return read_person_variables(spark, os.path.join(store_dir(spark, root), "person_variables"))
+    return read_person_variables(spark, os.path.join(_version(spark, root), "person_variables"))
 
 
 def skip_empty_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +143,7 @@ def skip_empty_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The cells of each centre's most recent export."""
-    bound = tables(spark, root).metadata_bound()
-    return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root), bound)
+    return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root))
 
 
 # Profiling -----------------------------------------------------------------

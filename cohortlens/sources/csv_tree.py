@@ -6,9 +6,10 @@ only, no content); all CSV lines are read in one text scan. Line numbers are
 counted per file split: rows of a split keep their order, lines per split
 are counted, and each split's offset is the sum over the file's earlier
 splits (a small table, one row per split), so no file is ever gathered into
-one task. Cells are split on ';', and a cell wrapped in double quotes loses
-them. Files whose names start with '_' or '.' are not read, as everywhere
-in Spark.
+one task. Cells are split on ';' outside double quotes; a quoted cell loses its
+outer quotes and "" in it becomes ". A quoted line break is not supported.
+Spark does not read files whose names start with '_' or '.', so a CSV file
+with such a name stops the load with an error that names it.
 """
 
 from __future__ import annotations
@@ -66,12 +67,35 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cells(text):
-    parts = F.split(F.regexp_replace(text, "^\ufeff", ""), ";", -1)
-    return F.transform(parts, lambda c: F.regexp_replace(c, r'^"(.*)"$', "$1"))
+    """The line's cells: each is what follows a ';', the first one getting one as well."""
+    line = F.concat(F.lit(";"), F.regexp_replace(text, "^\ufeff", ""))
+    parts = F.regexp_extract_all(line, F.lit(r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*)'), F.lit(1))
+    quoted = r'(?s)^"(.*)"$'
+    return F.transform(
+        parts, lambda c: F.when(c.rlike(quoted), F.replace(F.regexp_replace(c, quoted, "$1"), F.lit('""'), F.lit('"'))).otherwise(c)
+    )
+
+
+class HiddenFileError(RuntimeError):
+    """CSV files have names that Spark does not read."""
+
+
+def check_hidden(spark: SparkSession, root: str) -> None:
+    """Stop with an error naming the CSV files that a scan would skip without a word."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    start, hidden = len(_qualified(spark, root)) + 1, []
+    while listed.hasNext():
+        name = listed.next().getPath().toUri().getPath()[start:]
+        if name.endswith(".csv") and any(part[0] in "_." for part in name.split("/")):
+            hidden.append(name)
+    if hidden:
+        raise HiddenFileError(f"{len(hidden)} CSV files have names that are not read: {', '.join(sorted(hidden))}")
 
 
 def load_csv_tree(spark: SparkSession, root: str) -> ExportTables:
     """The five export tables of the export directories under root."""
+    check_hidden(spark, root)
     root_path = _qualified(spark, root)
     listing = (
         spark.read.format("binaryFile")

@@ -36,6 +36,7 @@ class ExportTables:
     state_lines: DataFrame
     meta_lines: DataFrame
     _bound: int | None = field(default=None, repr=False)
+    _mark: int | None = field(default=None, repr=False)
     _derived: dict = field(default_factory=dict, repr=False)
 
     def derived(self, key: str, build) -> DataFrame:
@@ -44,6 +45,21 @@ class ExportTables:
             self._derived[key] = materialize(build())
         return self._derived[key]
 
+    def release(self) -> None:
+        """Free the materialised metadata."""
+        for table in self._derived.values():
+            table.unpersist()
+        self._derived.clear()
+
+    def listing_mark(self) -> int:
+        """A number that changes when files or deliveries are added, removed or replaced."""
+        if self._mark is None:
+            files = self.export_files.select(F.xxhash64("file_id", "export", "path", "modified").alias("h"))
+            listed = files.unionByName(self.exports.select(F.xxhash64("export_id", "export", "delivered_at").alias("h")))
+            row = listed.agg(F.count("h").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
+            self._mark = hash((row["n"], int(row["s"] or 0)))
+        return self._mark
+
     def manifest(self) -> DataFrame:
         """export_manifest of these tables (with headers), materialised."""
         return self.derived("manifest", lambda: export_manifest(self.export_files))

@@ -3,29 +3,31 @@
 Each delivery drops an announcement row (export_id, export, root,
 delivered_at) as a Parquet file into an inbox folder. A Structured Streaming
 query reads the inbox; every micro-batch ingests the announced exports with
-the cell-table rules and writes their cells into the stored cell table with
-dynamic partition overwrite on (export, form):
-
-* an export delivered again replaces its earlier cells instead of adding to them;
-* a micro-batch that fails after writing and is replayed after a restart
-  writes the same partitions again, so nothing is lost or repeated;
-* the streaming checkpoint records which announcements are done, so a restart
-  resumes with the next one.
-
-The lines of an export are found with semi-joins on the export's file ids.
-When the line tables are stored partitioned by export, those joins prune to
-the announced exports' files.
+the cell-table rules and stores their cells as one numbered delivery:
+
+* of each export only the last delivery counts, whole: a form or a cell that
+  the new delivery lacks is gone;
+* a micro-batch that is replayed after a failure writes the same delivery
+  again, so nothing is lost or repeated;
+* the streaming checkpoint records which announcements are done and numbers the
+  deliveries, so a store belongs to one checkpoint.
+
+The announced exports' file ids, a number bounded by the size of a delivery,
+are pushed into the scans of the line tables, which then skip the row groups of
+other exports.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.plans import ingest
-from cohortlens.plans.store import read_cell_table, table_exists, write_cell_partitions
+from cohortlens.plans.store import read_deliveries, write_delivery
 from cohortlens.sources.tables import ExportTables, load_tables
 
 ANNOUNCEMENT_SCHEMA = T.StructType(
@@ -38,16 +40,33 @@ ANNOUNCEMENT_SCHEMA = T.StructType(
 )
 
 
-def ingest_announced(tables: ExportTables, announced: DataFrame, store: str) -> None:
-    """Ingest the exports named in `announced` into the cell table at `store`.
+#: File ids that are pushed into a scan as constants; more are joined.
+MOST_PUSHED_FILES = 20_000
+
+
+def announced_tables(tables: ExportTables, announced: DataFrame) -> ExportTables:
+    """The export tables restricted to the announced exports, with their file ids as scan filters."""
+    subset = tables.only_exports(announced.select("export"))
+    ids = [row["file_id"] for row in subset.export_files.select("file_id").limit(MOST_PUSHED_FILES + 1).collect()]
+    if len(ids) > MOST_PUSHED_FILES:
+        return subset
+    own = F.col("file_id").isin(ids)
+    return replace(
+        subset,
+        form_lines=tables.form_lines.where(own),
+        state_lines=tables.state_lines.where(own),
+        meta_lines=tables.meta_lines.where(own),
+    )
+
+
+def ingest_announced(tables: ExportTables, announced: DataFrame, store: str, number: int) -> None:
+    """Ingest the exports named in `announced` as delivery `number` of the store.
 
-    Exports are taken in delivery order; only their (export, form) partitions
-    are replaced. An export that yields at most one cell writes nothing.
+    An export that yields at most one cell has none afterwards.
     """
-    names = announced.select("export").distinct()
-    subset = tables.only_exports(names)
-    cells = ingest.cell_table(subset)
-    write_cell_partitions(cells, store)
+    subset = announced_tables(tables, announced)
+    write_delivery(ingest.cell_table(subset), announced, store, number)
+    subset.release()
 
 
 def start_export_stream(
@@ -69,8 +88,8 @@ def start_export_stream(
         # The tables are listed again for every micro-batch: a delivery's files and lines
         # arrive in them together with its announcement.
         tables = load_tables(spark, root)
-        ordered = batch.orderBy(F.col("delivered_at").asc_nulls_last(), "export_id")
-        ingest_announced(tables, ordered, store)
+        ingest_announced(tables, batch, store, batch_id)
+        tables.release()
 
     stream = (
         spark.readStream.schema(ANNOUNCEMENT_SCHEMA)
@@ -94,13 +113,4 @@ def run_export_stream(
 
 def stored_cell_table(spark: SparkSession, store: str) -> DataFrame:
     """The incrementally built cell table; empty when no export has been ingested yet."""
-    if not table_exists(spark, store) and not _has_files(spark, store):
-        return spark.createDataFrame([], ingest.CELL_SCHEMA)
-    return read_cell_table(spark, store)
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    return read_deliveries(spark, store)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from cohortlens.plans import ingest
-from cohortlens.sources.csv_tree import load_csv_tree
+from cohortlens.sources.csv_tree import HiddenFileError, load_csv_tree
 from helpers import ExportBuilder, bag
 from test_ingest import HEADER, small_export
 
@@ -43,3 +45,18 @@ def test_tree_round_trip(spark):
     cols = [c for c in from_tables.columns if c != "export_date"] + ["export_date"]
     assert bag(from_tree.select(*cols).collect()) == bag(from_tables.select(*cols).collect())
     assert from_tree.count() == 8
+
+
+def test_quoted_cells_and_hidden_files(spark):
+    """Made-up lines: quoted separators, doubled quotes, blank cells; then a file name that Spark skips."""
+    base = tempfile.mkdtemp(prefix="cohortlens-tree-")
+    folder = os.path.join(base, "HD_20200701", "Herz")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "General_information.csv"), "w", encoding="utf-8") as fh:
+        fh.write('PatientID;Note;TxDate\n;"mild; stable";30.11.2019\n"1";"say ""no""";\n')
+    lines = load_csv_tree(spark, base).form_lines.orderBy("line_no").collect()
+    assert [r["cells"] for r in lines] == [["", "mild; stable", "30.11.2019"], ["1", 'say "no"', ""]]
+    with open(os.path.join(folder, "_Recipient_Information.csv"), "w", encoding="utf-8") as fh:
+        fh.write("PatientID\n1\n")
+    with pytest.raises(HiddenFileError, match="_Recipient_Information.csv"):
+        load_csv_tree(spark, base)
