@@ -308,13 +308,13 @@ def person_variables(tables: ExportTables, kept: DataFrame | None = None) -> Dat
 
 
 def latest_snapshot(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Cells of each centre's most recent export: greatest export date, then greatest export name.
+    """Cells of each centre's most recent export that has any: greatest export date, then greatest export name.
 
-    The most recent export is chosen from the whole export catalog; exports
-    without a centre or a date are never chosen. A centre whose most recent
-    export yields no cells therefore has no rows.
+    Exports without a centre or a date are never chosen, and an export that
+    yields no cells does not hide its centre's previous one.
     """
-    dated = catalog.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
+    present = catalog.join(cells.select("export").distinct(), "export", "left_semi")
+    dated = present.where(F.col("center").isNotNull() & F.col("export_date").isNotNull())
     latest = dated.groupBy("center").agg(F.max(F.struct("export_date", "export")).alias("m"))
     # One name per centre; as constants they prune the stored table's export partitions.
     chosen = [row["export"] for row in latest.select(F.col("m.export").alias("export")).collect()]
