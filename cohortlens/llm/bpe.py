@@ -33,8 +33,8 @@ from cohortlens.llm.common import map_batches
 
 #: Unicode White_Space characters, which the word pattern excludes.
 UNICODE_SPACE = "\t-\r\x20\x85\xa0  -     　"
-MEMO_WORDS = 100_000
-MEMO_PAIRS = 200_000
+MEMO_WORDS = 200_000
+MEMO_PAIRS = 500_000
 MEMO_LENGTH = 64
 
 
