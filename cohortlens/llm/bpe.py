@@ -103,11 +103,12 @@ class MergeList:
         # Tokens that their own text is encoded to; others can never appear.
         self.usable = {t: i for t, i in vocabulary.items() if t not in self.parts or self._borders(*self.parts[t], False)}
         self.lookahead = self._lookahead()
-        # The longest usable token by its first two symbols.
-        self.length_by_start: dict[str, int] = {}
+        # The lengths of usable tokens by their first three symbols, longest first; one and two always count.
+        lengths: dict[str, set[int]] = {}
         for token in self.usable:
-            length = len(token.removesuffix(suffix)) if suffix else len(token)
-            self.length_by_start[token[:2]] = max(length, self.length_by_start.get(token[:2], 1))
+            symbols = token.removesuffix(suffix) if suffix else token
+            lengths.setdefault(symbols[:3], {1, 2}).add(len(symbols))
+        self.lengths_by_start = {start: tuple(sorted(own, reverse=True)) for start, own in lengths.items()}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The pieces that stood at the token's right (1) or left (0) edge, each with the rank of the merge that ended it."""
@@ -170,11 +171,14 @@ class MergeList:
         path: list[str] = []
         ends = [0]
         dead: set[tuple[int, str]] = set()
-        fits, lengths = self._fits, self.length_by_start
+        fits, lengths = self._fits, self.lengths_by_start
         while ends[-1] < n:
             start = ends[-1]
             last = path[-1] if path else before
-            for end in range(min(n, start + lengths.get(text[start : start + 2], 1)), start, -1):
+            for length in lengths.get(text[start : start + 3], (2, 1)):
+                end = start + length
+                if end > n:
+                    continue
                 token = text[start:end] + suffix if end == n and ended else text[start:end]
                 if token not in usable or (dead and (end, token) in dead):
                     continue
@@ -219,7 +223,7 @@ class StreamEncoder:
 
 
 class StreamDecoder:
-    """Turns tokens into text, one at a time.
+    """Turns tokens into text as they come, one or several at a time.
 
     With byte-level decoding, bytes of an unfinished character wait for the
     next token and invalid ones become U+FFFD. Vocabularies without a decoder
@@ -231,16 +235,20 @@ class StreamDecoder:
         self.started = False
         self.pending = codecs.getincrementaldecoder("utf-8")("replace") if byte_level else None
 
-    def feed(self, token: int) -> str:
-        entry = self.entries[token]
+    def feed(self, *tokens: int) -> str:
         if self.byte_level:
-            own = letter_bytes()
-            known = all(c in own for c in entry)
-            return self.pending.decode(bytes(map(own.get, entry)) if known else entry.encode())
-        text = f" {entry}" if self.started else entry
-        self.started = True
+            return "".join([self.pending.decode(self._bytes(self.entries[t])) for t in tokens])
+        text = " ".join([self.entries[t] for t in tokens])
+        if self.started and tokens:
+            text = f" {text}"
+        self.started = self.started or bool(tokens)
         return text
 
+    @staticmethod
+    def _bytes(entry: str) -> bytes:
+        own = letter_bytes()
+        return bytes(map(own.get, entry)) if all(c in own for c in entry) else entry.encode()
+
     def finish(self) -> str:
         return self.pending.decode(b"", final=True) if self.pending else ""
 
@@ -267,12 +275,13 @@ class Codec:
         self.byte_level = (spec.get("decoder") or {}).get("type") == "ByteLevel"
         self.memo: dict[str, tuple[str, str]] = {}
 
-    def word_tokens(self, word: str) -> Iterator[str]:
-        """The tokens of one word, piece by piece."""
-        step = self.merges.lookahead
-        if len(word) <= step:
-            yield from self.merges.segment(_letters(word))
-            return
+    def word_tokens(self, word: str) -> Iterable[str]:
+        """The tokens of one word; a word longer than the lookahead is encoded piece by piece."""
+        if len(word) <= self.merges.lookahead:
+            return self.merges.segment(_letters(word))
+        return self._stream(word, self.merges.lookahead)
+
+    def _stream(self, word: str, step: int) -> Iterator[str]:
         encoder = StreamEncoder(self.merges)
         for at in range(0, len(word), step):
             yield from encoder.feed(_letters(word[at : at + step]))
@@ -297,7 +306,7 @@ class Codec:
 
     def decode(self, ids: Iterable[int]) -> str:
         decoder = StreamDecoder(self.entries, self.byte_level)
-        return "".join([decoder.feed(i) for i in ids] + [decoder.finish()])
+        return decoder.feed(*ids) + decoder.finish()
 
     def _word(self, word: str) -> tuple[str, str]:
         """A word's ids and its decoded text, both as text; frequent words are remembered."""

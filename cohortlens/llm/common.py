@@ -48,6 +48,9 @@ def map_batches(
                 columns = work(batch)
                 if columns is not None:
                     yield pa.RecordBatch.from_pydict(columns)
+                    del columns
+        # Workers are reused: give the memory of this task's batches back.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

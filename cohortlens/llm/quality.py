@@ -30,6 +30,8 @@ FACTORS = 8
 #: The model is fitted on at most this many labelled documents, chosen by a hash of doc_id.
 TRAINING_ROWS = 8_000
 ACCEPT = 0.7
+#: Documents whose features are held at a time.
+STEP_ROWS = 256
 
 _CLASSES = np.zeros(256, np.int64)
 _CLASSES[65:91] = 1
@@ -194,24 +196,24 @@ def _metadata(docs: DataFrame) -> Column:
 
 
 def scores(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """docs with a column quality_score, from 0 to 1; higher means that label 1 is likelier."""
+    """docs with a column quality_score, from 0 to 1; higher means that label 1 is likelier.
+
+    Only the texts and their metadata go to Python, a few documents at a time.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    hashes = WordHashes()
-    kept = [c for c in docs.columns if c != "quality_score"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                x = features(some.column(len(kept)).to_pylist(), some.column(len(kept) + 1).to_pylist(), hashes)
-                parts.append(shared.value.score(x))
-            score = pa.array(np.concatenate(parts) if parts else np.zeros(0))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], score], [*kept, "quality_score"])
-
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col("text").alias("_text"), _metadata(docs))
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(0.0).alias("quality_score")).schema
-    return rows.mapInArrow(run, schema)
+
+    def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for texts, metadata in batches:
+            parts = [np.zeros(0)]
+            for at in range(0, len(texts), STEP_ROWS):
+                some = texts.slice(at, STEP_ROWS).to_pylist(), metadata.slice(at, STEP_ROWS).to_pylist()
+                parts.append(shared.value.score(features(*some, hashes)))
+            yield pa.array(np.concatenate(parts))
+        pa.default_memory_pool().release_unused()
+
+    scored = F.arrow_udf(score, "double")
+    return docs.withColumn("quality_score", scored(F.col("text"), _metadata(docs)))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
