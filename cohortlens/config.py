@@ -102,3 +102,14 @@ GENERAL_FORM = "General_information"
 RECIPIENT_FORM = "Recipient_Information"
 TX_DATE_KEY = "TxDate"
 VISIT_DATE_KEY = "DateFU"
+
+# Complication forms with the type they record, the field holding the onset
+# date, and the days after a transplant in which a complication counts.
+COMPLICATION_FORMS: tuple[tuple[str, str], ...] = (
+    ("BacterialComp", "bacterial"),
+    ("Vir_Viral_complications", "viral"),
+    ("ParasiteComp", "parasitic"),
+    ("Myc_Fungal_complications", "fungal"),
+)
+ONSET_FIELD = "Beginn"
+COMPLICATION_DAYS = 365

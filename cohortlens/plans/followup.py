@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import config
 from cohortlens.functions.dates import as_date, parse_dmy, percent_half_even, window_bounds
-from cohortlens.operators.joins import null_safe_join
+from cohortlens.operators.joins import lookup_join, null_safe_join
 from cohortlens.operators.numbering import group_row_number
 
 KEY = ("patient_id", "center", "organ")
@@ -47,8 +47,15 @@ def performance_columns(months: Sequence[int] = config.MILESTONES) -> list[str]:
     return cols
 
 
-def followup_dates(cells: DataFrame, forms: Sequence[str] = (config.GENERAL_FORM, config.RECIPIENT_FORM)) -> DataFrame:
-    """Transplant and visit date cells of records with status > 0, tagged TxDate or DateFU and parsed."""
+def followup_dates(
+    cells: DataFrame,
+    forms: Sequence[str] = (config.GENERAL_FORM, config.RECIPIENT_FORM),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Transplant and visit date cells of records with status > 0, tagged TxDate or DateFU and parsed.
+
+    `keep` names further columns of the cells to carry along.
+    """
     tx, fu = config.TX_DATE_KEY, config.VISIT_DATE_KEY
     rows = cells.where(
         F.col("form").isin(*forms) & (F.col("status") > 0) & (F.col("field").contains(tx) | F.col("field").contains(fu))
@@ -60,6 +67,7 @@ def followup_dates(cells: DataFrame, forms: Sequence[str] = (config.GENERAL_FORM
         F.when(F.col("field").contains(tx), F.lit(tx)).otherwise(F.lit(fu)).alias("key"),
         "value",
         parse_dmy("value").alias("date"),
+        *keep,
     )
 
 
@@ -309,3 +317,105 @@ def verdict_counts(checked_visits: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
         (F.countDistinct("patient_id") + F.max(F.col("patient_id").isNull().cast("long"))).alias("patients"),
     )
+
+
+def _month_number(date):
+    """Months since year 0, so month ends compare and count as integers."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def followup_verdict_trend(
+    cells: DataFrame,
+    exports: DataFrame,
+    first: str | dt.date = "2019-01-31",
+    last: str | dt.date = "2025-01-31",
+    months: Sequence[int] = config.MILESTONES,
+    tolerance_days: int = config.TOLERANCE_DAYS,
+    bound: int | None = None,
+) -> DataFrame:
+    """verdict_counts as of every month end, each from the exports delivered by then alone.
+
+    `unvisited` counts the patients without any visit in the milestone's window.
+
+    Nothing is recomputed per month end. A date cell is known from the month its
+    export was delivered, so each transplant date holds for a span of months and
+    each visit from one month on; a transplant and a visit are paired once, for the
+    months both are known. Visits with the same outcome are summed before the
+    spans are expanded into months, so repeated exports do not multiply the rows.
+    """
+    ends = month_ends(first, last)
+    lo, hi = (d.year * 12 + d.month - 1 for d in (ends[0], ends[-1]))
+    known = exports.groupBy("export").agg(F.to_date(F.min("delivered_at")).alias("day"))
+    known = known.select("export", F.greatest(_month_number("day"), F.lit(lo)).alias("since")).where(F.col("since") <= hi)
+    dates = followup_dates(lookup_join(cells, known, ["export"], "inner", bound=bound), keep=("since",))
+
+    by_month = Window.partitionBy(*KEY).orderBy("since")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    transplants = dates.where(F.col("key") == config.TX_DATE_KEY).groupBy(*KEY, "since").agg(F.min("date").alias("tx_date"))
+    transplants = transplants.select(
+        *KEY,
+        "since",
+        F.lead("since", 1, hi + 1).over(by_month).alias("until"),
+        F.min("tx_date").over(so_far).alias("tx_date"),
+    )
+    visits = dates.where(F.col("key") == config.VISIT_DATE_KEY).groupBy(
+        *KEY, F.col("date").alias("visit_date"), F.col("since").alias("visit_since")
+    ).agg(F.count("*").alias("entries"))
+    paired = null_safe_join(transplants, visits, list(KEY), "inner").select(
+        *KEY, "tx_date", "visit_date", "entries", F.greatest("since", "visit_since").alias("since"), "until"
+    )
+    # Until its first visit is known, a transplant stands alone.
+    first_visits = visits.groupBy(*KEY).agg(F.min("visit_since").alias("first_visit"))
+    alone = null_safe_join(transplants, first_visits, list(KEY), "left").select(
+        *KEY,
+        "tx_date",
+        F.lit(None).cast("date").alias("visit_date"),
+        F.lit(1).cast("long").alias("entries"),
+        "since",
+        F.least("until", "first_visit").alias("until"),
+    )
+    rows = paired.unionByName(alone).where(F.col("since") < F.col("until")).select("*", _months(months))
+    start, end = window_bounds("tx_date", "month", tolerance_days)
+    spans = rows.select(
+        *KEY,
+        "month",
+        "since",
+        "until",
+        "entries",
+        F.col("visit_date").between(start, end).alias("checked"),
+        F.when(start >= F.col("tx_date"), _month_number(end)).when(F.col("tx_date").isNotNull(), hi + 1).alias("due_from"),
+    )
+    spans = spans.groupBy(*KEY, "month", "since", "until", "checked", "due_from").agg(F.sum("entries").alias("entries"))
+    monthly = spans.select("*", F.explode(F.sequence("since", F.col("until") - 1)).alias("at"))
+    monthly = monthly.withColumn("verdict", _verdict(F.col("checked"), F.col("due_from") <= F.col("at")))
+
+    verdicts = [F.lit(v).cast("string") for v in ("ok", "not needed", "not done", None)]
+    patients = monthly.groupBy(*KEY, "month", "at").agg(
+        F.coalesce(F.bool_or("checked"), F.lit(False)).alias("visited"),
+        *[F.sum(F.when(F.col("verdict").eqNullSafe(v), F.col("entries"))).alias(f"n{i}") for i, v in enumerate(verdicts)],
+    )
+    counted = patients.groupBy("center", "organ", "month", "at").agg(
+        *[
+            F.struct(
+                v.alias("verdict"),
+                F.sum(f"n{i}").alias("entries"),
+                F.count(f"n{i}").alias("patients"),
+                F.count(F.when(~F.col("visited"), F.col(f"n{i}"))).alias("unvisited"),
+            ).alias(f"v{i}")
+            for i, v in enumerate(verdicts)
+        ]
+    )
+    listed = counted.select(
+        "center", "organ", "month", "at", F.inline(F.array(*[F.col(f"v{i}") for i in range(len(verdicts))]))
+    ).where(F.col("entries").isNotNull())
+    year, month = F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int")
+    return listed.select(
+        F.last_day(F.make_date(year, month, F.lit(1))).alias("as_of"),
+        "center",
+        "organ",
+        F.col("month").cast("int").alias("month"),
+        "verdict",
+        "entries",
+        "patients",
+        "unvisited",
+    )

@@ -92,6 +92,12 @@ def read_person_variables(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PERSON_SCHEMA).parquet(path).select(*PERSON_COLUMNS)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has ended with success."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write has put files into the folder (any Hadoop file system)."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import config
-from cohortlens.plans import followup, ingest, missingness, population, quality, samples
+from cohortlens.plans import corrections, dashboard, followup, ingest, missingness, outcomes, population, quality, samples
 from cohortlens.plans.store import (
     find_version,
+    is_complete,
     read_cell_table,
     read_person_variables,
     record_version,
@@ -146,6 +147,23 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return ingest.latest_snapshot(stored_cells(spark, root), _catalog(spark, root))
 
 
+def current_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of each document's newest export; merged once per stored version and kept beside the cell table."""
+    folder = os.path.join(_version(spark, root), "current_cells")
+    with _lock:
+        if not is_complete(spark, folder):
+            cells = read_cell_table(spark, os.path.join(os.path.dirname(folder), "cell_table"))
+            t = tables(spark, root)
+            merged = corrections.current_cells(cells, form_records(spark, root), t.catalog(), t.metadata_bound())
+            write_cell_table(merged, folder)
+    return read_cell_table(spark, folder)
+
+
+def correction_list(spark: SparkSession, root: str) -> DataFrame:
+    """center, organ, form, patient_id, document_id, field, value, problem."""
+    return corrections.correction_list(current_cells(spark, root), transplant_dates(spark, root))
+
+
 # Profiling -----------------------------------------------------------------
 
 
@@ -262,6 +280,12 @@ def sample_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return samples.sample_crosstab(sample_marginals(spark, root))
 
 
+def sample_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """kind, patient_id, document_id, container, exports, statuses, latest_status, outdated_final."""
+    t = tables(spark, root)
+    return samples.sample_status_changes(t.manifest(), t.form_lines, t.catalog(), t.metadata_bound())
+
+
 # Follow-up -----------------------------------------------------------------
 
 
@@ -343,6 +367,24 @@ def followup_due_trend(
     return followup.followup_due_trend(windows, _visit_dates(dates), first, last)
 
 
+def followup_verdict_trend(
+    spark: SparkSession, root: str, first: str = "2019-01-31", last: str = "2025-01-31"
+) -> DataFrame:
+    """as_of, center, organ, month, verdict, entries, patients, unvisited at every month end."""
+    t = tables(spark, root)
+    return followup.followup_verdict_trend(stored_cells(spark, root), t.exports, first, last, bound=t.metadata_bound())
+
+
+def complication_incidence(spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """center, organ, type, transplants, cases, share."""
+    return outcomes.complication_incidence(stored_cells(spark, root), transplant_dates(spark, root), as_of)
+
+
+def entry_delay(spark: SparkSession, root: str) -> DataFrame:
+    """center, organ, key, year, entries, early, median_days, p90_days."""
+    return outcomes.entry_delay(stored_cells(spark, root))
+
+
 def _visit_dates(dates: DataFrame) -> DataFrame:
     """Visit rows with their dates; matching a visit to a window needs no visit number."""
     return dates.where(F.col("key") == config.VISIT_DATE_KEY).select(
@@ -376,3 +418,21 @@ def missingness_by_export(spark: SparkSession, root: str) -> DataFrame:
 def missingness_latest(spark: SparkSession, root: str) -> DataFrame:
     """missingness_by_form over each centre's latest export only."""
     return missingness.missingness_by_form(latest_snapshot(spark, root))
+
+
+# Dashboard -----------------------------------------------------------------
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """section, center, organ, item, value: every figure shown, all from one stored cell table.
+
+    New or changed exports are ingested first; while there are none, later
+    sessions with the same store reuse the table.
+    """
+    return dashboard.dashboard_figures(
+        population_counts(spark, root),
+        cumulative_enrolment(spark, root),
+        sample_marginals(spark, root),
+        followup_performance(spark, root, as_of),
+        missingness_by_form(spark, root),
+    )

@@ -1,132 +1,135 @@
 """Reading delivered export trees: a folder with one directory per export, each a tree of CSV files.
 
 The result is the five export tables, so every job runs on freshly delivered
-exports as well as on stored tables. Files are listed once (paths and times
-only, no content); all CSV lines are read in one text scan. Line numbers are
-counted per file split: rows of a split keep their order, lines per split
-are counted, and each split's offset is the sum over the file's earlier
-splits (a small table, one row per split), so no file is ever gathered into
-one task. Cells are split on ';' outside double quotes; a quoted cell loses its
-outer quotes and "" in it becomes ". A quoted line break is not supported.
-Spark does not read files whose names start with '_' or '.', so a CSV file
-with such a name stops the load with an error that names it.
+exports as well as on stored tables. Cells are separated by ';'. A cell in
+double quotes may hold separators and line breaks, so a file can only be read
+from its start: each file is streamed by one task, in constant memory, and the
+files are spread over all tasks. Spark's own file sources pass over names that
+start with '_' or '.'; here tasks list and open the files themselves, so every
+file counts, and one that cannot be read stops the job with an error naming it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+import os
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sources.manifest import file_kind
 from cohortlens.sources.tables import ExportTables
 
 STATE_SUFFIX = "(E).csv"
 META_SUFFIXES = ("(M).csv", "(C).csv")
 ENTRY_STATES_TOKEN = "EntryStates"
 
+LISTING = pa.schema([("export", pa.string()), ("path", pa.string()), ("modified", pa.timestamp("us", "UTC"))])
+LINES = pa.schema([("file_id", pa.int64()), ("line_no", pa.int64()), ("cells", pa.list_(pa.string()))])
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+# Rows per Arrow batch handed to Spark.
+BATCH_ROWS = 4096
 
 
-def _split_path(path_col, root_path: str):
-    """(export, path inside the export) of a decoded absolute file path."""
-    rel = F.regexp_replace(path_col, r"^[a-z]+:", "")
-    rel = F.regexp_replace(rel, r"^/*", "/")
-    rel = F.substring(rel, len(root_path) + 2, 1 << 30)
-    return F.regexp_extract(rel, r"^([^/]+)/", 1), F.regexp_extract(rel, r"^[^/]+/(.+)$", 1)
+class UnreadableFileError(RuntimeError):
+    """A delivered file cannot be opened, decoded or split into cells."""
 
 
-def _decoded(col):
-    # Text-scan paths are URL-encoded; protect '+', which url_decode would turn into a space.
-    return F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
+def _file_system(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every CSV file under root: (file path, line_no from 1, text)."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(
-            _decoded(F.col("_metadata.file_path")).alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("_order"),
-            F.col("value").alias("text"),
-        )
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("_order")
-    ranked = raw.withColumn("_rank", F.row_number().over(in_block))
-    blocks = ranked.groupBy("file", "block").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    lines = ranked.join(offsets, ["file", "block"], "inner")
-    return lines.select("file", (F.col("_offset") + F.col("_rank")).cast("long").alias("line_no"), "text")
-
-
-def _cells(text):
-    """The line's cells: each is what follows a ';', the first one getting one as well."""
-    line = F.concat(F.lit(";"), F.regexp_replace(text, "^\ufeff", ""))
-    parts = F.regexp_extract_all(line, F.lit(r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*)'), F.lit(1))
-    quoted = r'(?s)^"(.*)"$'
-    return F.transform(
-        parts, lambda c: F.when(c.rlike(quoted), F.replace(F.regexp_replace(c, quoted, "$1"), F.lit('""'), F.lit('"'))).otherwise(c)
-    )
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while chunk := list(islice(rows, BATCH_ROWS)):
+        yield pa.record_batch([pa.array(col, t) for col, t in zip(zip(*chunk), schema.types)], schema=schema)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of every export directory: file_id, export, path inside the export, modified.
+
+    Only the names of the export directories pass through the Spark driver;
+    tasks list what is inside them.
+    """
+    fs, base = _file_system(root)
+    names = [(i.base_name,) for i in fs.get_file_info(FileSelector(base)) if i.type == FileType.Directory]
+
+    def inside(batches):
+        fs, base = _file_system(root)
+
+        def rows():
+            for batch in batches:
+                for export in batch.column(0).to_pylist():
+                    folder = f"{base}/{export}"
+                    for info in fs.get_file_info(FileSelector(folder, recursive=True)):
+                        if info.type != FileType.Directory:
+                            yield export, info.path[len(folder) + 1 :], info.mtime
 
+        return _batches(rows(), LISTING)
 
-class HiddenFileError(RuntimeError):
-    """CSV files have names that Spark does not read."""
+    listed = spark.createDataFrame(names, "export string").mapInArrow(inside, "export string, path string, modified timestamp")
+    return listed.select(F.xxhash64("export", "path").alias("file_id"), "export", "path", "modified")
 
 
-def check_hidden(spark: SparkSession, root: str) -> None:
-    """Stop with an error naming the CSV files that a scan would skip without a word."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-    start, hidden = len(_qualified(spark, root)) + 1, []
-    while listed.hasNext():
-        name = listed.next().getPath().toUri().getPath()[start:]
-        if name.endswith(".csv") and any(part[0] in "_." for part in name.split("/")):
-            hidden.append(name)
-    if hidden:
-        raise HiddenFileError(f"{len(hidden)} CSV files have names that are not read: {', '.join(sorted(hidden))}")
+def csv_records(stream) -> Iterator[list[str]]:
+    """The records of an open CSV file: no byte-order mark, no empty lines, quoted cells unquoted, other text as it is."""
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
+    return (record for record in csv.reader(text, delimiter=";", strict=True) if record)
+
+
+def read_files(files: DataFrame, root: str, header: bool) -> DataFrame:
+    """The header (line_no 1) or all later lines of the listed files: file_id, line_no, cells."""
+
+    def read(batches):
+        csv.field_size_limit(sys.maxsize)
+        fs, base = _file_system(root)
+
+        def rows():
+            for batch in batches:
+                for file_id, export, path in zip(*(c.to_pylist() for c in batch.columns)):
+                    try:
+                        with fs.open_input_stream(f"{base}/{export}/{path}", compression=None) as stream:
+                            records = enumerate(csv_records(stream), start=1)
+                            for line_no, cells in islice(records, 0, 1) if header else islice(records, 1, None):
+                                yield file_id, line_no, cells
+                    except (OSError, UnicodeDecodeError, csv.Error) as error:
+                        raise UnreadableFileError(f"cannot read {export}/{path}: {error}") from error
+
+        return _batches(rows(), LINES)
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism * 4
+    spread = files.select("file_id", "export", "path").repartition(tasks, "file_id")
+    return spread.mapInArrow(read, "file_id bigint, line_no bigint, cells array<string>")
 
 
 def load_csv_tree(spark: SparkSession, root: str) -> ExportTables:
-    """The five export tables of the export directories under root."""
-    check_hidden(spark, root)
-    root_path = _qualified(spark, root)
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.regexp_replace(F.col("path"), r"^[a-z]+:", "").alias("file"), F.col("modificationTime").alias("modified"))
-    )
-    export, inner = _split_path(F.col("file"), root_path)
-    files = listing.select("file", "modified", export.alias("export"), inner.alias("path"))
-    files = files.withColumn("file_id", F.xxhash64("export", "path"))
-
-    lines = numbered_lines(spark, root)
-    lines = lines.withColumn("file", F.regexp_replace(F.col("file"), r"^[a-z]+:", ""))
-    headers = lines.where(F.col("line_no") == 1).select("file", _cells("text").alias("header"))
-    export_files = files.join(headers, "file", "left").select("file_id", "export", "path", "header", "modified")
-
-    body = lines.where(F.col("line_no") > 1).join(files.select("file", "file_id", "path"), "file", "inner")
-    body = body.select("file_id", "line_no", "path", _cells("text").alias("cells"))
-    is_state = F.col("path").endswith(STATE_SUFFIX)
-    is_meta = F.col("path").endswith(META_SUFFIXES[0]) | F.col("path").endswith(META_SUFFIXES[1]) | F.col(
-        "path"
-    ).contains(ENTRY_STATES_TOKEN)
-    pick = ["file_id", "line_no", "cells"]
-
-    exports = files.groupBy("export").agg(F.max("modified").alias("delivered_at")).select(
-        F.xxhash64("export").alias("export_id"), "export", F.lit(root_path).alias("root"), "delivered_at"
+    """The five export tables of the export directories under root.
+
+    A CSV file goes to the state lines, the meta lines or, if the reports read
+    it, the form lines; of other files only the listing is kept. The tables
+    are read from the files each time they are used; `save_tables` keeps them.
+    """
+    files = list_files(spark, root)
+    path = F.col("path")
+    is_csv = path.endswith(".csv")
+    is_state = path.endswith(STATE_SUFFIX)
+    is_meta = is_csv & ~is_state & (
+        path.endswith(META_SUFFIXES[0]) | path.endswith(META_SUFFIXES[1]) | path.contains(ENTRY_STATES_TOKEN)
     )
+    is_form = is_csv & ~is_state & ~is_meta & file_kind("path")[0].isNotNull()
+
+    headers = read_files(files.where(is_csv), root, header=True).select("file_id", F.col("cells").alias("header"))
+    exports = files.groupBy("export").agg(F.max("modified").alias("delivered_at"))
     return ExportTables(
-        exports=exports,
-        export_files=export_files,
-        form_lines=body.where(~is_state & ~is_meta).select(*pick),
-        state_lines=body.where(is_state).select(*pick),
-        meta_lines=body.where(is_meta & ~is_state).select(*pick),
+        exports=exports.select(F.xxhash64("export").alias("export_id"), "export", F.lit(root).alias("root"), "delivered_at"),
+        export_files=files.join(headers, "file_id", "left").select("file_id", "export", "path", "header", "modified"),
+        form_lines=read_files(files.where(is_form), root, header=False),
+        state_lines=read_files(files.where(is_state), root, header=False),
+        meta_lines=read_files(files.where(is_meta), root, header=False),
     )

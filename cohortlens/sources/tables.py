@@ -101,6 +101,12 @@ class ExportTables:
         )
 
 
+def save_tables(tables: ExportTables, root: str) -> None:
+    """Store the five tables as `<root>/<name>.parquet`, the folder that every job takes."""
+    for name in TABLE_NAMES:
+        getattr(tables, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+
+
 def load_tables(spark: SparkSession, root: str) -> ExportTables:
     """Read the five tables stored as `<root>/<name>.parquet`."""
     frames = {name: spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in TABLE_NAMES}

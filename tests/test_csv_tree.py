@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from cohortlens.plans import ingest
-from cohortlens.sources.csv_tree import HiddenFileError, load_csv_tree
+from cohortlens.sources.csv_tree import load_csv_tree
+from cohortlens.sources.tables import load_tables, save_tables
 from helpers import ExportBuilder, bag
 from test_ingest import HEADER, small_export
 
@@ -47,16 +48,38 @@ def test_tree_round_trip(spark):
     assert from_tree.count() == 8
 
 
-def test_quoted_cells_and_hidden_files(spark):
-    """Made-up lines: quoted separators, doubled quotes, blank cells; then a file name that Spark skips."""
+def test_quoting_line_ends_and_names(spark):
+    """Made-up files: quoted separators and line breaks, doubled quotes, blank cells, a byte-order mark, a leading '_'."""
     base = tempfile.mkdtemp(prefix="cohortlens-tree-")
     folder = os.path.join(base, "HD_20200701", "Herz")
     os.makedirs(folder)
-    with open(os.path.join(folder, "General_information.csv"), "w", encoding="utf-8") as fh:
-        fh.write('PatientID;Note;TxDate\n;"mild; stable";30.11.2019\n"1";"say ""no""";\n')
-    lines = load_csv_tree(spark, base).form_lines.orderBy("line_no").collect()
-    assert [r["cells"] for r in lines] == [["", "mild; stable", "30.11.2019"], ["1", 'say "no"', ""]]
-    with open(os.path.join(folder, "_Recipient_Information.csv"), "w", encoding="utf-8") as fh:
-        fh.write("PatientID\n1\n")
-    with pytest.raises(HiddenFileError, match="_Recipient_Information.csv"):
-        load_csv_tree(spark, base)
+    long = "x" * 200_000
+    files = {
+        "_Recipient_Information.csv": '\ufeff"PatientID";Note;TxDate\r\n\r\n;"mild;\nstable";30.11.2019\r\n"1";"say ""no""";',
+        "General_information.csv": f"PatientID;Note\n NA ;{long}\n\n",
+        "Unrelated.csv": "A\n1\n",
+        "Readme.txt": "no table",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    loaded = load_csv_tree(spark, base)
+    rows = loaded.form_lines.join(loaded.export_files, "file_id").orderBy("path", "line_no").collect()
+    assert [r["cells"] for r in rows] == [[" NA ", long], ["", "mild;\nstable", "30.11.2019"], ["1", 'say "no"', ""]]
+    assert {r["path"]: r["header"] for r in loaded.export_files.collect()} == {
+        "Herz/_Recipient_Information.csv": ["PatientID", "Note", "TxDate"], "Herz/General_information.csv": ["PatientID", "Note"],
+        "Herz/Unrelated.csv": ["A"], "Herz/Readme.txt": None,
+    }
+    stored = tempfile.mkdtemp(prefix="cohortlens-tables-")
+    save_tables(loaded, stored)
+    assert load_tables(spark, stored).form_lines.count() == 3
+
+
+def test_unreadable_file_is_named(spark):
+    """Deliberately broken text: bytes that are no UTF-8 stop the load with the file's name."""
+    base = tempfile.mkdtemp(prefix="cohortlens-tree-")
+    os.makedirs(os.path.join(base, "HD_20200701"))
+    with open(os.path.join(base, "HD_20200701", "General_information.csv"), "wb") as fh:
+        fh.write(b"PatientID\n\xff\n")
+    with pytest.raises(Exception, match="cannot read HD_20200701/General_information.csv"):
+        load_csv_tree(spark, base).form_lines.collect()
