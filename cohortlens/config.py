@@ -68,8 +68,7 @@ RECORD_COLUMNS: tuple[str, ...] = (DOCUMENT_COLUMN, CONTAINER_COLUMN, STATUS_COL
 # Cell texts that mean "no value".
 NULL_TEXTS: tuple[str, ...] = ("NA", "")
 
-# Record status codes.
-STATUS_DELETED = -1
+# Status code of a final record.
 STATUS_FINAL = 2
 
 # Entry-state code meaning "missing", and the mandatory flag meaning "yes".

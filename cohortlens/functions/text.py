@@ -15,6 +15,8 @@ from cohortlens import config
 
 ColumnOrName = Column | str
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,7 +30,7 @@ def cell_text(c: ColumnOrName, null_texts: Sequence[str] = config.NULL_TEXTS) ->
 
 def trim_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def id_text(c: ColumnOrName) -> Column:
@@ -67,13 +69,6 @@ def clean_name(c: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(_col(c), r"([a-z])([A-Z])", "$1_$2"))
 
 
-def clean_name_text(name: str) -> str:
-    """The same rule as clean_name, for a Python string."""
-    import re
-
-    return re.sub(r"([a-z])([A-Z])", r"\1_\2", name).lower()
-
-
 def form_label(form: ColumnOrName, labels: Iterable[tuple[str, str]] = config.FORM_LABELS) -> Column:
     """Display label of a form: '_Reci' becomes 'Reci', '_' a space, then the fixed labels apply."""
     base = F.regexp_replace(F.regexp_replace(_col(form), "_Reci", "Reci"), "_", " ")

@@ -187,19 +187,28 @@ def entry_labels(tables: ExportTables) -> DataFrame:
     )
 
 
-def unfiltered_cells(tables: ExportTables, check: bool = True) -> DataFrame:
-    """The cell table before exports with at most one cell are dropped."""
-    if check:
-        check_sidecars(tables.manifest())
-    bound = tables.metadata_bound()
+def lines_with_states(tables: ExportTables) -> DataFrame:
+    """Live form lines, still wide, each with the cells of its (E) lines.
 
-    data = read_records(tables.form_lines, form_file_plan(tables), bound).where(F.col("status") >= 0)
+    Only ids and cells are shuffled; what is known per file is looked up afterwards.
+    """
+    bound = tables.metadata_bound()
+    layout = form_file_plan(tables).select("file_id", "e_file_id", "_p_pos", "_d_pos", "_c_pos", "_s_pos", "_e_pos")
+    data = read_records(tables.form_lines, layout, bound).where(F.col("status") >= 0).drop("_p_pos")
     states = read_records(tables.state_lines, state_file_plan(tables), bound).where(F.col("status") >= 0)
     states = states.select(
         F.col("file_id").alias("e_file_id"), "patient_id", "document_id", F.col("cells").alias("state_cells")
     )
-    wide = data.join(states, ["e_file_id", "patient_id", "document_id"], "left")
+    return data.join(states, ["e_file_id", "patient_id", "document_id"], "left").drop("e_file_id")
 
+
+def unfiltered_cells(tables: ExportTables, check: bool = True) -> DataFrame:
+    """The cell table before exports with at most one cell are dropped."""
+    if check:
+        check_sidecars(tables.manifest())
+    bound = tables.metadata_bound()
+    files = form_file_plan(tables).select("file_id", "export", "path", "form", "organ", "center", "export_date", "fields")
+    wide = lookup_join(lines_with_states(tables), files, ["file_id"], "inner", salt_by=list(LINE_KEY), bound=bound)
     cells = wide.select("*", F.inline("fields"))
     cells = cells.select(
         "*",

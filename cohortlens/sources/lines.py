@@ -84,23 +84,6 @@ def form_records(
     return recs.select(*FORM_RECORD_COLUMNS, *keep)
 
 
-def state_records(
-    manifest: DataFrame, export_files: DataFrame, state_lines: DataFrame, bound: int | None = None
-) -> DataFrame:
-    """Lines of the (E) sidecars of the form files, with patient, document and status by header name."""
-    e_ids = manifest.where(F.col("kind") == "form").select(F.col("e_file_id").alias("file_id")).distinct()
-    e_files = export_files.select("file_id", "header").join(e_ids, "file_id", "left_semi")
-    recs = read_records(state_lines, record_layout(e_files), bound)
-    return recs.select(
-        F.col("file_id").alias("e_file_id"),
-        "line_no",
-        "patient_id",
-        "document_id",
-        "status",
-        F.col("cells").alias("state_cells"),
-    )
-
-
 def named_cells(
     lines: DataFrame,
     files: DataFrame,

@@ -110,3 +110,12 @@ def test_one_line_export_kept_when_states_repeat(spark):
            dictionary=[["TxDate", "Ja"]])
     cells = ingest.cell_table(b.tables(spark)).where("export = 'MRI_20200701'")
     assert sorted(r.entry_state for r in cells.collect()) == ["1", "3"]
+
+
+def test_only_ids_and_cells_are_shuffled(spark):
+    """What is known per file joins the lines after the shuffle with the entry states."""
+    b = ExportBuilder()
+    small_export(b, "HD_20200701")
+    assert set(ingest.lines_with_states(b.tables(spark)).columns) == {
+        "file_id", "line_no", "cells", "patient_id", "document_id", "container", "entry_date", "status", "state_cells",
+    }

@@ -11,7 +11,7 @@ from cohortlens.operators.numbering import group_row_number
 from helpers import bag
 
 
-def test_ranged_numbering_equals_window(spark):
+def test_numbering_equals_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -20,9 +20,7 @@ def test_ranged_numbering_equals_window(spark):
         rows.append((g, rng.choice([None, 1, 2, 3, 4, 5]), rng.choice(["x", "y", None])))
     df = spark.createDataFrame(rows, "g string, d int, v string")
     order = [F.col("d").asc_nulls_last(), F.col("v").asc_nulls_last()]
-    plain = group_row_number(df, ["g"], order, "n")
-    ranged = group_row_number(df, ["g"], order, "n", max_window_rows=0, slices=7)
-    assert bag(plain.collect()) == bag(ranged.collect())
+    numbered = group_row_number(df, ["g"], order, "n")
     # Brute force: numbers are 1..k per group, in sort order.
     expected = []
     groups: dict = {}
@@ -31,7 +29,7 @@ def test_ranged_numbering_equals_window(spark):
     for g, rs in groups.items():
         rs.sort(key=lambda r: (r[1] is None, r[1] or 0, r[2] is None, r[2] or ""))
         expected += [(*r, i + 1) for i, r in enumerate(rs)]
-    assert bag(ranged.collect()) == bag(expected)
+    assert bag(numbered.collect()) == bag(expected)
 
 
 def test_salted_lookup_equals_broadcast(spark):
