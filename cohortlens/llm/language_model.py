@@ -4,120 +4,178 @@ Two bigram models, one of a target corpus and one of the background, share one
 vocabulary and one way of smoothing. A document's score is the mean over its
 words of how much better the target model predicts them: positive for texts
 that read like the target, negative for the rest.
+
+The vocabulary holds every word of both corpora, so no machine can be expected
+to hold a model. The texts are dealt to blocks instead:
+
+1. each block counts its own words and word pairs, and asks for their totals;
+2. the counts are dealt by key to parts, which add them up and answer each block;
+3. each block scores its texts with the totals of just the pairs that it has.
+
+A block names a pair once, however often it occurs, so common pairs do not pile up.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import map_batches
-
-#: Words of the shared vocabulary; it bounds the model to VOCABULARY squared entries.
-VOCABULARY = 2048
 #: Weight, in words, of the word frequencies when a bigram is rare.
 SMOOTHING = 50.0
-START, UNKNOWN = 0, 1
+#: Bytes of text in a block, and the least number of blocks; there are as many parts as blocks.
+BLOCK_BYTES, LEAST_BLOCKS = 16_000_000, 64
+
+_TURN = np.uint64(0x9E3779B97F4A7C15)
+_ONE, _HALF = np.uint64(1), np.uint64(32)
 
 
 def _words(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word, n over all texts of docs."""
-
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
-        counts: Counter[str] = Counter()
-        for text in batch.column(0):
-            counts.update(_words(text.as_py()))
-        return {"word": list(counts.keys()), "n": pa.array(counts.values(), pa.int64())}
-
-    return map_batches(docs.select("text"), work, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def shared_vocabulary(target: DataFrame, background: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """Ids of the words that are most frequent in both corpora taken together, each corpus counting alike."""
-    sides = [
-        word_counts(docs).select("word", *(F.col("n").alias(x) if x == side else F.lit(0).alias(x) for x in ("t", "b")))
-        for side, docs in (("t", target), ("b", background))
-    ]
-    both = sides[0].unionByName(sides[1]).groupBy("word").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-    # The larger share in either corpus needs no grand total: both are ranked on their own scale.
-    scale = both.agg(F.sum("t").alias("t"), F.sum("b").alias("b")).first()
-    share = F.col("t") / max(1, scale["t"] or 0) + F.col("b") / max(1, scale["b"] or 0)
-    top = both.orderBy(share.desc(), "word").limit(size - 2).collect()
-    return {row["word"]: i for i, row in enumerate(top, 2)}
-
-
-def _codes(texts: Iterator[str | None], vocabulary: dict[str, int], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bigram codes (previous word * size + word) of all texts in a row, and each text's number of words."""
-    ids, lengths = [], []
-    for text in texts:
-        own = [vocabulary.get(w, UNKNOWN) for w in _words(text)]
-        ids.append(START)
-        ids += own
-        lengths.append(len(own))
-    line = np.array(ids, np.int64)
-    follows = line != START
-    before = np.concatenate(([START], line[:-1]))
-    return (before * size + line)[follows], np.array(lengths)
-
-
-def bigram_log_probabilities(docs: DataFrame, vocabulary: dict[str, int], size: int = VOCABULARY) -> np.ndarray:
-    """Log probability of each word after each other word, counted over all texts of docs."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
-        counts = np.bincount(_codes((t.as_py() for t in batch.column(0)), shared.value, size)[0], minlength=1)
-        there = np.flatnonzero(counts)
-        return {"code": there, "n": counts[there]}
-
-    found = map_batches(docs.select("text"), work, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[found["code"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
-    words = pairs.sum(0) + 1
-    pairs += SMOOTHING * words / words.sum()
-    return np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32).ravel()
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) -> DataFrame:
+class BlockCounts:
+    """Counts of a block's texts under 64-bit keys, in the order of the keys.
+
+    There are three kinds of keys: word pairs, words that another one follows,
+    and words as such. Only the last kind is odd.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        ids: defaultdict[str, int] = defaultdict()
+        ids.default_factory = ids.__len__
+        start = np.array([ids[""]])  # no word is empty, so this one stands for the start of a text
+        line, lengths = [start], []
+        for text in texts:
+            words = _words(text.as_py())
+            line += [np.fromiter(map(ids.__getitem__, words), np.int64, len(words)), start]
+            lengths.append(len(words))
+        joined = np.concatenate(line)
+        inside = joined[1:] != 0
+        codes = joined[:-1][inside] * len(ids) + joined[1:][inside]
+        self.lengths = np.array(lengths, np.int64)
+        #: The distinct pairs, as numbers of their words, and the pair that each word of the texts ends.
+        pairs, self.pair_at, n = np.unique(codes, return_inverse=True, return_counts=True)
+        self.before, self.word = np.divmod(pairs, len(ids))
+        self.n_words = len(ids)
+
+        hashes = np.frombuffer(
+            b"".join(blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in ids), np.uint64
+        )
+        turned = hashes * _TURN
+        keys = np.concatenate(((turned[self.before] + hashes[self.word]) & ~_ONE, turned & ~_ONE, hashes[1:] | _ONE))
+        counts = np.concatenate((
+            n, np.bincount(self.before, n, len(ids)), np.bincount(self.word, n, len(ids))[1:],
+        ))
+        self.order = np.argsort(keys)
+        self.keys, self.counts = keys[self.order], counts[self.order].astype(np.int64)
+
+    def by_kind(self, totals: np.ndarray) -> list[np.ndarray]:
+        """Totals in the order of the keys, as those of the pairs, of the words followed and of the words."""
+        own = np.empty(len(totals))
+        own[self.order] = totals
+        return np.split(own, [len(self.before), len(self.before) + self.n_words])
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Whole numbers by bytes of equal weight: most are small, so all but the first eighth compresses to nothing."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _block(blocks: int, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(blocks)).alias("block")
+
+
+def _asked(texts: DataFrame, parts: int, target: bool) -> DataFrame:
+    """part, block, target, keys, counts: what each block has counted, one row for every part."""
+
+    def work(table: pa.Table) -> pa.Table:
+        own = BlockCounts(table["text"])
+        bounds = np.searchsorted((own.keys >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1, dtype=np.uint64))
+        spans = [slice(*x) for x in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({
+            "part": np.arange(parts),
+            "block": np.full(parts, table["block"][0].as_py()),
+            "target": np.full(parts, target),
+            "keys": pa.array([own.keys[x].tobytes() for x in spans], pa.binary()),
+            "counts": pa.array([_packed(own.counts[x]) for x in spans], pa.binary()),
+        })
+
+    return texts.groupBy("block").applyInArrow(work, "part bigint, block bigint, target boolean, keys binary, counts binary")
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """The totals of a part's keys in either corpus, for each block of the background in the order it asked.
+
+    Each answer also has the part's number of distinct words and their totals.
+    """
+    asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+    bounds = np.cumsum([0, *map(len, asked)])
+    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.concatenate([_unpacked(x.as_py()) for x in table["counts"]])
+    target = table["target"].to_numpy()
+    of_target = np.repeat(target, np.diff(bounds))
+    totals = [np.bincount(at[side], counts[side], len(keys)).astype(np.int64) for side in (of_target, ~of_target)]
+    words = (keys & _ONE).astype(bool)
+    rows = np.flatnonzero(~target)
+    near, far = ([_packed(x[at[bounds[i] : bounds[i + 1]]]) for i in rows] for x in totals)
+    sizes = {"vocabulary": words.sum(), "target_words": totals[0][words].sum(), "background_words": totals[1][words].sum()}
+    return pa.table({
+        "block": table["block"].to_numpy()[rows],
+        "part": table["part"].to_numpy()[rows],
+        "target": pa.array(near, pa.binary()),
+        "background": pa.array(far, pa.binary()),
+        **{name: np.full(len(rows), n, np.int64) for name, n in sizes.items()},
+    })
+
+
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    own = BlockCounts(texts["text"])
+    answers = answers.sort_by("part")
+    vocabulary = sum(answers["vocabulary"].to_pylist())
+    rows = np.repeat(np.arange(len(own.lengths)), own.lengths)
+    losses = []
+    for side in ("target", "background"):
+        pairs, followed, words = own.by_kind(np.concatenate([_unpacked(x.as_py()) for x in answers[side]]))
+        shares = (words + 1) / (sum(answers[f"{side}_words"].to_pylist()) + vocabulary)
+        loss = np.log(followed[own.before] + SMOOTHING) - np.log(pairs + SMOOTHING * shares[own.word - 1])
+        losses.append(np.bincount(rows, loss[own.pair_at], len(own.lengths)) / np.maximum(1, own.lengths))
+    none = own.lengths == 0
+    return pa.table({
+        "doc_id": texts["doc_id"],
+        "n_words": own.lengths,
+        "target_loss": pa.array(losses[0], mask=none),
+        "background_loss": pa.array(losses[1], mask=none),
+        "score": pa.array(losses[1] - losses[0], mask=none),
+    })
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, target_loss, background_loss, score (background less target).
 
     docs is the background corpus as well. Losses are in nats per word. Texts
     without words have null losses and score; repeated rows are scored each; an
-    empty table gives an empty result.
+    empty table gives an empty result. Words and pairs are told apart by 63-bit
+    hashes.
     """
-    vocabulary = shared_vocabulary(target, docs, size)
-    models = [bigram_log_probabilities(corpus, vocabulary, size) for corpus in (target, docs)]
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *models))
-
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
-        known, near, far = shared.value
-        codes, lengths = _codes((t.as_py() for t in batch.column(1)), known, size)
-        ends = np.cumsum(lengths)
-        none = lengths == 0
-        losses = []
-        for model in (near, far):
-            sums = np.concatenate(([0.0], np.cumsum(-model[codes], dtype=np.float64)))
-            losses.append((sums[ends] - sums[ends - lengths]) / np.maximum(1, lengths))
-        return {
-            "doc_id": batch.column(0),
-            "n_words": pa.array(lengths, pa.int64()),
-            "target_loss": pa.array(losses[0], mask=none),
-            "background_loss": pa.array(losses[1], mask=none),
-            "score": pa.array(losses[1] - losses[0], mask=none),
-        }
-
+    size = docs.select("text").unionByName(target.select("text")).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, size // BLOCK_BYTES)
+    texts = docs.select("doc_id", "text", _block(blocks, "doc_id", "text"))
+    asked = _asked(texts, blocks, False).unionByName(_asked(target.select("text", _block(blocks, "text")), blocks, True))
+    answers = asked.groupBy("part").applyInArrow(
+        _answer,
+        "block bigint, part bigint, target binary, background binary, "
+        "vocabulary bigint, target_words bigint, background_words bigint",
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(
-        docs.select("doc_id", "text"),
-        work,
-        f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, score double",
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, score double"
     )
