@@ -3,8 +3,10 @@
 Besides passwords after an assignment, access keys and long hexadecimal runs,
 every long string of key-like characters is checked: a window slides over it,
 its character counts are updated by one step each, and the Shannon entropy of
-the window is compared with the limit of the string's character class. Strings
-on the allow list (identifiers, checksums named as such, file paths, plain
+the window is compared with the limit of the string's character class. Parts
+between signs are compared with their own class's limit as well, so a name
+before a key (name=key) does not raise the limit for the key. Strings on the
+allow list (identifiers, checksums named as such, file paths, plain
 words) are suppressed. Fixed patterns are never suppressed.
 """
 
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
@@ -30,6 +32,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Strings long enough to be keys.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Parts of them without signs that are long enough themselves.
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 WINDOW = 20
 #: Character class, its pattern and the least entropy of a window in bits per character.
 CLASSES = (
@@ -43,7 +47,7 @@ ALLOWED = re.compile(
     r"|(?:/?[A-Za-z_-]+/)+[A-Za-z_-]*\Z|[A-Za-z]*(?:[-_=+/]+[A-Za-z]*)*\Z|[0-9/_=+-]+\Z"
 )
 #: Text just before a string that names it as a checksum.
-CHECKSUM = re.compile(r"(?:md5|sha-?[0-9]+|checksum|digest|integrity|commit)\W{0,3}\Z", re.IGNORECASE)
+CHECKSUM = re.compile(r"(?:md5|sha-?[0-9]+|checksum|digest|integrity|commit)[\W_]{0,3}\Z", re.IGNORECASE)
 
 
 def window_entropy(text: str, window: int = WINDOW) -> float:
@@ -73,13 +77,25 @@ def window_entropy(text: str, window: int = WINDOW) -> float:
     return math.log2(window) - least / window
 
 
-def _random_strings(text: str) -> Iterator[tuple[int, int]]:
+def _is_random(text: str, start: int, end: int) -> bool:
+    word = text[start:end]
+    if ALLOWED.match(word) or CHECKSUM.search(text, max(0, start - 16), start):
+        return False
+    return window_entropy(word) >= next(least for _, signs, least in CLASSES if signs.match(word))
+
+
+def _random_strings(text: str, fixed: Sequence[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Whole candidates that look random, or have a part that does; what lies in a fixed finding is left out."""
+
+    def new(start: int, end: int) -> bool:
+        return not any(a <= start and end <= b for a, b, _ in fixed)
+
     for m in CANDIDATE.finditer(text):
-        word = m.group()
-        if ALLOWED.match(word) or CHECKSUM.search(text, max(0, m.start() - 16), m.start()):
+        if not new(*m.span()) or CHECKSUM.search(text, max(0, m.start() - 16), m.start()):
             continue
-        limit = next(least for _, signs, least in CLASSES if signs.match(word))
-        if window_entropy(word) >= limit:
+        if _is_random(text, *m.span()) or any(
+            p.span() != m.span() and new(*p.span()) and _is_random(text, *p.span()) for p in PART.finditer(text, *m.span())
+        ):
             yield m.span()
 
 
@@ -91,12 +107,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY]
     found += [(m.start(), m.end(), 2) for m in HEX_RUN.finditer(text)]
-    fixed = tuple(found)
-    found += [
-        (start, end, 3)
-        for start, end in _random_strings(text)
-        if not any(a <= start and end <= b for a, b, _ in fixed)
-    ]
+    found += [(start, end, 3) for start, end in _random_strings(text, tuple(found))]
     return sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
