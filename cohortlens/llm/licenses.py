@@ -29,14 +29,17 @@ BASE_PHRASES = (
 )
 
 #: label, keyword, pattern of the licence's name, SPDX identifiers. Specific licences stand before general ones.
+#: The keyword is part of whatever the pattern matches; other names have their own row, without identifiers.
 LICENSES = (
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", r"agpl-[13]\.0(?:-only|-or-later)?"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", r"lgpl-(?:2\.0|2\.1|3\.0)(?:-only|-or-later)?"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e", r"lgpl-(?:2\.0|2\.1|3\.0)(?:-only|-or-later)?"),
+    ("lgpl", "library general", r"(?:gnu )?library general public licen[cs]e", None),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e", r"gfdl-1\.[123](?:-only|-or-later)?"),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e", r"gpl-[123]\.0(?:-only|-or-later)?"),
     ("apache", "apache", r"apache (?:software )?licen[cs]e", r"apache-(?:1\.0|1\.1|2\.0)"),
     ("mit-0", "mit no attribution", r"mit no attribution(?: licen[cs]e)?", r"mit-0"),
-    ("mit", "mit", r"(?:\bmit|\bexpat) licen[cs]e", r"mit"),
+    ("mit", "mit", r"\bmit licen[cs]e", r"mit"),
+    ("mit", "expat", r"\bexpat licen[cs]e", None),
     ("bsd-4-clause", "bsd", r"(?:4-clause|four-clause|original) bsd licen[cs]e", r"bsd-4-clause"),
     ("bsd-3-clause", "bsd", r"(?:3-clause|three-clause|new|modified|revised) bsd licen[cs]e", r"bsd-3-clause"),
     ("bsd-2-clause", "bsd", r"(?:2-clause|two-clause|simplified|freebsd) bsd licen[cs]e", r"bsd-2-clause"),
@@ -124,7 +127,7 @@ class Rule:
 
 def signature_rules() -> list[Rule]:
     """All rules in order: SPDX tags, grants, licence texts, names with a version, plain names."""
-    found = [(name, "spdx", rf"spdx-license-identifier: ?{tag}(?![a-z0-9.-])", 1.0) for name, _, _, tag in LICENSES]
+    found = [(name, "spdx", rf"spdx-license-identifier: ?{tag}(?![a-z0-9.-])", 1.0) for name, _, _, tag in LICENSES if tag]
     found += [
         (name, word, rf"(?:licensed|distributed|released|available|covered) under (?:the )?(?:terms of )?(?:the )?{title}", 0.95)
         for name, word, title, _ in LICENSES
