@@ -1,13 +1,13 @@
-"""Remove passages that occur earlier in the corpus, by sorting a sample of its suffixes.
+"""Remove passages that occur earlier in the corpus, by matching windows of text under hashed anchors.
 
 A byte goes when it lies in a 100-byte string that also starts earlier: in a
-document with a smaller id, or further up in the same one. Sorting every suffix
-of a large corpus is not affordable, nor is it needed. As induced sorting does,
-only suffixes at local minima are sorted and the others follow from them: in
-every 100-byte window the 32-byte string with the smallest hash is its anchor.
-Equal windows have equal anchors at the same place, so a window can only repeat
-where its anchor does. Spark sorts the anchors, on disk where memory is short,
-and neighbours in that order are compared:
+document with a smaller id, or further up in the same one. A suffix array would
+find these strings too, but it takes several bytes of disk for every byte of
+text. No suffixes are sorted here: in every 100-byte window the 32-byte string
+with the smallest hash is its anchor. Equal windows have equal anchors at the
+same place, so a window can only repeat where its anchor does. Spark orders the
+anchors by their hash and that of their surroundings, on disk where memory is
+short, and neighbours in that order are compared:
 
 1. an anchor whose surroundings (all windows it stands for) occur earlier marks
    all of them at once;
