@@ -110,8 +110,12 @@ SENTENCES = (
     ("copyright", "copyright", r"copyright (?:\(c\)|©)? ?(?:19|20)[0-9]{2}"),
 )
 
-#: Text that any rule needs; documents without it are not scanned.
-GATE = r"(?i)licen[cs]e|copyright|spdx|public domain|permission|redistribut|free software|proprietary|rights reserved|creative ?commons|\bcc0|attribution-|without any express|endorse or promote|advertising materials|machine-executable"
+#: Text that any rule needs; documents without it are not scanned. It reads texts whose lines may break at any space.
+GATE = (
+    r"(?i)licen[cs]e|copyright|spdx|public\s+domain|permission|redistribut|free\s+software|proprietary|rights\s+reserved"
+    r"|creative\s*commons|\bcc0|attribution-|no\s+attribution|without\s+any\s+express|endorse\s+or\s+promote"
+    r"|advertising\s+materials|machine-executable"
+)
 
 
 @dataclass(frozen=True)
