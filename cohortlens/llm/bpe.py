@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import map_batches
+from cohortlens.llm.common import map_batches, text_slices
 
 #: Unicode White_Space characters, which the word pattern excludes.
 UNICODE_SPACE = "\t-\r\x20\x85\xa0  -     　"
@@ -274,6 +274,7 @@ class Codec:
         self.entries = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.byte_level = (spec.get("decoder") or {}).get("type") == "ByteLevel"
         self.memo: dict[str, tuple[str, str]] = {}
+        self.packed: dict[str, bytes] = {}
 
     def word_tokens(self, word: str) -> Iterable[str]:
         """The tokens of one word; a word longer than the lookahead is encoded piece by piece."""
@@ -304,6 +305,25 @@ class Codec:
                 ids += (self.merges.vocabulary[t] for w in self.words(part) for t in self.word_tokens(w))
         return ids
 
+    def _packed_word(self, word: str) -> bytes:
+        """A word's ids as 32-bit numbers; frequent words are remembered."""
+        ids = np.fromiter((self.merges.vocabulary[t] for t in self.word_tokens(word)), "<u4").tobytes()
+        if len(word) <= MEMO_LENGTH:
+            if len(self.packed) >= MEMO_WORDS:
+                self.packed.clear()
+            self.packed[word] = ids
+        return ids
+
+    def encode_packed(self, text: str) -> bytes:
+        """The token ids of a text as little-endian 32-bit numbers."""
+        memo, found = self.packed, []
+        for part in self.split.split(text) if self.special and "<" in text else [text]:
+            if part in self.special:
+                found.append(self.special[part].to_bytes(4, "little"))
+            else:
+                found += [memo.get(w) or self._packed_word(w) for w in self.words(part)]
+        return b"".join(found)
+
     def decode(self, ids: Iterable[int]) -> str:
         decoder = StreamDecoder(self.entries, self.byte_level)
         return decoder.feed(*ids) + decoder.finish()
@@ -338,7 +358,7 @@ def codec(source: str) -> Codec:
     return Codec(source)
 
 
-def _read(docs: DataFrame, tokenizer: str):
+def read_tokenizer(docs: DataFrame, tokenizer: str):
     """The tokenizer file's text, read on the driver and shared with the tasks."""
     with open(tokenizer, encoding="utf-8") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
@@ -346,21 +366,23 @@ def _read(docs: DataFrame, tokenizer: str):
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """docs with n_tokens and tokens (array of ids) in place of text; a null text has no tokens."""
-    source = _read(docs, tokenizer)
+    source = read_tokenizer(docs, tokenizer)
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "tokens")]
 
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(source.value)
-        ids = [np.fromstring(own.round_trip(text.as_py() or "")[0], np.int32, sep=" ") for text in batch.column(len(kept))]
-        ends = np.cumsum([0, *map(len, ids)])
-        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-        return dict(zip(kept, batch.columns, strict=False)) | {"n_tokens": pa.array(np.diff(ends)), "tokens": tokens}
+        for part in text_slices(batches, len(kept)):
+            ids = [own.encode_packed(text.as_py() or "") for text in part.column(len(kept))]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            columns = [*part.columns[: len(kept)], pa.array(np.diff(ends)), tokens]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "n_tokens", "tokens"])
 
     rows = docs.select(*(F.col(f"`{c}`") for c in kept), "text")
     schema = rows.select(
         *(F.col(f"`{c}`") for c in kept), F.lit(0).cast("bigint").alias("n_tokens"), F.array(F.lit(0)).alias("tokens")
     ).schema
-    return map_batches(rows, work, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -371,7 +393,7 @@ def round_trips(docs: DataFrame, tokenizer: str) -> DataFrame:
     decode to. A null text counts as empty and has no tokens; repeated rows
     are encoded each; an empty table gives an empty result.
     """
-    source = _read(docs, tokenizer)
+    source = read_tokenizer(docs, tokenizer)
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         own = codec(source.value)

@@ -8,7 +8,9 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,6 +57,23 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of each part take at most `most` bytes; a longer text stands alone.
+
+    What a task derives from texts then takes memory for one part, not for all
+    rows that happen to arrive together.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 class WordHashes(dict):
     """Stable 32-bit hashes of words, remembered for up to `most` words."""
 

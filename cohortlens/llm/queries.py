@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, exact_copies, language_model, licenses, mixing, neighbours, quality, repeated_passages, secrets, similar_texts
+from cohortlens.llm import (
+    bpe, exact_copies, filter_audit, language_model, licenses, mixing, neighbours, packing, quality, repeated_passages,
+    resampling, secrets, similar_texts,
+)
 from cohortlens.llm.common import table
 
 
@@ -73,3 +76,18 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages.remove_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id, n_features, weight, score, rank of every document: which to draw so that the corpus resembles the benchmark texts."""
+    return resampling.resampling_ranks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of all 120 orders."""
+    return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset of every piece of a document in a training sequence."""
+    return packing.pack(table(spark, root, "documents"), tokenizer or default_tokenizer()).drop("tokens")
