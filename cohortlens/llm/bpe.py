@@ -56,11 +56,11 @@ def letter_bytes() -> dict[str, int]:
 
 
 @cache
-def _category_class(first: str, last: int) -> str:
-    """A regular-expression class body of all characters up to code `last` whose category starts with the letter."""
+def category_class(category: str, last: int = sys.maxunicode) -> str:
+    """A regular-expression class body of all characters up to code `last` whose category starts so."""
     ranges: list[list[int]] = []
     for code in range(last + 1):
-        if unicodedata.category(chr(code))[0] == first:
+        if unicodedata.category(chr(code)).startswith(category):
             if ranges and ranges[-1][1] == code - 1:
                 ranges[-1][1] = code
             else:
@@ -70,7 +70,7 @@ def _category_class(first: str, last: int) -> str:
 
 @cache
 def _word_pattern(last: int) -> re.Pattern[str]:
-    letters, numbers = _category_class("L", last), _category_class("N", last)
+    letters, numbers = category_class("L", last), category_class("N", last)
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{UNICODE_SPACE}{letters}{numbers}]+")
 
 
@@ -288,7 +288,8 @@ class Codec:
             yield from encoder.feed(_letters(word[at : at + step]))
         yield from encoder.finish()
 
-    def words(self, text: str) -> list[str]:
+    @staticmethod
+    def words(text: str) -> list[str]:
         """The words of a text without special tokens, normalised."""
         if not text.isascii():
             # Character by character, a capital sigma has one small form.

@@ -57,8 +57,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3)) -> Da
         .withColumn("_free", F.sum("_weight").over(ordered.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("_level", (F.col("_total") - F.col("_capped")) / F.col("_free"))
         .withColumn("_fits", F.col("_level") * F.col("_weight") <= F.col("_cap"))
+        .withColumn("_order", F.row_number().over(ordered))
     )
-    level = F.min(F.when(F.col("_fits"), F.struct(F.col("_cap") / F.col("_weight"), F.col("_level")))).over(everything)
+    level = F.min(F.when(F.col("_fits"), F.struct("_order", "_level"))).over(everything)
     return levels.withColumn("_level", F.coalesce(level["_level"], F.lit(float("inf")))).select(
         "source", "source_size", F.least(F.col("_cap"), F.col("_level") * F.col("_weight")).alias("target")
     )

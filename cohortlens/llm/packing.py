@@ -12,8 +12,11 @@ then into ones of a power of two, which need no padding.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +24,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from cohortlens.llm.bpe import codec, read_tokenizer
+from cohortlens.llm.bpe import Codec, category_class, letter_bytes, read_tokenizer
 from cohortlens.llm.common import text_slices
 
 LENGTH = 4096
@@ -34,6 +39,45 @@ SPARE = 16
 GROUP_TOKENS = 4_000_000
 
 
+
+
+class WordEncoder:
+    """Token ids by a tokenizer file whose words end in a suffix and whose case and white space are dropped.
+
+    A byte-level encoder takes all words of a text at once, a NUL standing for
+    the suffix. Its ranks are the token ids, so merges must come in their order.
+    Texts with special tokens, NULs or characters that Python's tables lack go
+    to the tokenizer as it is.
+    """
+
+    def __init__(self, source: str) -> None:
+        spec = json.loads(source)
+        model, special = spec["model"], {t["content"] for t in spec["added_tokens"]}
+        bytes_of, suffix = letter_bytes(), model["end_of_word_suffix"]
+        ranks = {
+            bytes(map(bytes_of.__getitem__, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix): i
+            for token, i in model["vocab"].items()
+            if token not in special
+        }
+        self.whole = Tokenizer.from_str(source)
+        self.most = self.whole.get_vocab_size() - 1
+        self.fast = Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self.odd_ascii = re.compile("|".join(["\0", *map(re.escape, special)]))
+        self.odd = re.compile(f"{self.odd_ascii.pattern}|[{category_class('Cn')}]")
+
+    def encode(self, text: str) -> np.ndarray:
+        if (self.odd_ascii if text.isascii() else self.odd).search(text):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        words = Codec.words(text)
+        return self.fast.encode_to_numpy("\0".join([*words, ""])) if words else np.zeros(0, np.uint32)
+
+
+@cache
+def encoder(source: str) -> WordEncoder:
+    """One encoder per Python worker."""
+    return WordEncoder(source)
+
+
 class RoomTree:
     """Sequences side by side as leaves; every node above holds the most room of any leaf below it."""
 
@@ -105,13 +149,13 @@ def _pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     source = read_tokenizer(docs, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(source.value)
+        own = encoder(source.value)
         # Ids take two bytes each where the vocabulary allows it.
-        kind = np.min_scalar_type(max(own.entries))
+        kind = np.min_scalar_type(max(END, own.most))
         for part in text_slices(batches, 1):
             rows: tuple[list, ...] = ([], [], [], [])
             for i, text in enumerate(part.column(1)):
-                ids = np.append(np.frombuffer(own.encode_packed(text.as_py() or ""), "<u4"), END).astype(kind)
+                ids = np.append(own.encode(text.as_py() or ""), END).astype(kind)
                 for start in range(0, len(ids), length):
                     for column, value in zip(rows, (i, start, len(ids), ids[start : start + length].tobytes()), strict=True):
                         column.append(value)
@@ -172,6 +216,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, group_tokens: in
     has a power of two as length. ids_crc32 is the checksum of the ids as
     little-endian 32-bit numbers. Null and empty texts are an end token only;
     repeated rows are packed each; an empty table gives an empty result.
+    tokenizer is the path of a tokenizer's JSON file whose tokens drop white space.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -233,5 +233,11 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with their columns."""
-    return scores(docs, train(docs, labels)).where(F.col("quality_score") >= ACCEPT).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents that the classifier accepts, with their columns.
+
+    Null and empty texts are judged by what an empty text looks like, repeated
+    rows each on their own.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    judged = docs.select(F.struct(*columns).alias("_row"), "doc_id", "text", _metadata(docs).alias("n_chars"))
+    return scores(judged, train(docs, labels)).where(F.col("quality_score") >= ACCEPT).select("_row.*")

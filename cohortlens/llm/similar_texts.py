@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import stored
+from cohortlens.llm.common import stored, text_slices
 from cohortlens.llm.components import components
 
 WORDS = 5
@@ -164,7 +164,7 @@ def _regions(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in text_slices(batches):
             parts, names = [], []
             for text in batch.column(0):
                 own = shingles(text.as_py())
@@ -238,7 +238,7 @@ def _sets(docs: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             own = [shingles(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_pydict(
                 {"set_id": pa.array(map(_set_id, own), pa.int64()), "shingles": pa.array([s.tobytes() for s in own], pa.binary())}
@@ -307,12 +307,12 @@ def _join_region(rows: pa.Table) -> pa.Table:
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Common shingles of each row's set with its region's pivot."""
-    for batch in batches:
-        common = [
-            len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-            for a, b in zip(batch.column("shingles").to_pylist(), batch.column("pivot").to_pylist(), strict=True)
-        ]
-        union = [(len(a.as_py()) + len(b.as_py())) // 8 - n for a, b, n in zip(batch.column("shingles"), batch.column("pivot"), common, strict=True)]
+    for batch in text_slices(batches, 2):
+        common, union = [], []
+        for own, pivot in zip(batch.column("shingles"), batch.column("pivot"), strict=True):
+            a, b = (np.frombuffer(side.as_py(), np.uint64) for side in (own, pivot))
+            common.append(len(np.intersect1d(a, b, assume_unique=True)))
+            union.append(len(a) + len(b) - common[-1])
         yield pa.RecordBatch.from_pydict(
             {"region": batch.column("region"), "set_id": batch.column("set_id"), "common": pa.array(common, pa.int64()), "together": pa.array(union, pa.int64())}
         )
@@ -399,6 +399,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group of linked ones that with the smallest doc_id stays."""
+    """The documents without near copies: of each group of linked ones that with the smallest doc_id stays.
+
+    Null texts and texts without words are linked with nothing, so they stay;
+    so do rows that repeat the doc_id that stays.
+    """
     dropped = stored(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "similar-dropped")
     return docs.join(_few(dropped), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
