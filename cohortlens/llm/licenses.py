@@ -9,7 +9,7 @@ so "GNU Lesser General Public License" is not also reported as the GPL.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,8 +93,48 @@ LICENSES = (
     ("openrail", "openrail", r"(?:bigscience |creativeml )?openrail(?:-m)? licen[cs]e", r"openrail(?:-m)?"),
 )
 
-#: label, keyword, pattern of a sentence that only this licence's text has.
+#: label, keyword, pattern of a sentence that only this licence's text, or its usual notice, has.
 SENTENCES = (
+    ("apache", "except in compliance", r"you may not use this file except in compliance with the license"),
+    ("apache", "agreed to in writing", r"unless required by applicable law or agreed to in writing, software distributed under the license"),
+    ("apache", "no-charge", r"perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"),
+    ("apache", "apache software foundation", r"this product includes software developed by the apache software foundation"),
+    ("mit", "substantial portions", r"this permission notice shall be included in all copies or substantial portions"),
+    ("x11", "dealings in this software", r"to promote the sale, use or other dealings in this software without prior written (?:permission|authorization)"),
+    ("json", "good, not evil", r"the software shall be used for good, not evil"),
+    ("beerware", "buy me a beer", r"if we meet some day, and you think this stuff is worth it, you can buy me a beer"),
+    ("bsd", "redistributions of source", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("hpnd", "sell this software", r"permission to use, copy, modify, distribute,? and sell this software and its documentation for any purpose"),
+    ("postgresql", "written agreement", r"without fee, and without a written agreement is hereby granted"),
+    ("isc", "disclaims all warranties", r"and the author disclaims all warranties with regard to this software"),
+    ("ncsa", "to deal with the software", r"to deal with the software without restriction"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such"),
+    ("agpl", "affero general public", r"you should have received a copy of the gnu affero general public license"),
+    ("lgpl", "lesser general public", r"you should have received a copy of the gnu lesser general public license"),
+    ("gpl", "gnu general public", r"you should have received a copy of the gnu general public license"),
+    ("agpl", "network server software", r"to ensure cooperation with the community in the case of network server software"),
+    ("gpl", "take away your freedom", r"the licenses for most software (?:and other practical works )?are designed to take away your freedom"),
+    ("lgpl", "library is free software", r"this library is free software[;:,] you can redistribute it"),
+    ("mpl", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "copy of the mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("epl", "eclipse public license", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("cddl", "contents of this file", r"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("boost", "person or organization", r"to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("unlicense", "anyone is free to copy", r"anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("cc0", "neighboring rights", r"waived all copyright and related or neighboring rights"),
+    ("ofl", "font software", r"the font software may be sold as part of a larger software package"),
+    ("artistic", "package may be copied", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("python", "python software foundation", r"this license agreement is between the python software foundation"),
+    ("php", "may not be called", r"products derived from this software may not be called .php."),
+    ("openssl", "openssl project", r"this product includes software developed by the openssl project"),
+    ("ms-pl", "accompanying software", r"this license governs use of the accompanying software"),
+    ("busl", "non-production use", r"make non-production use of the licensed work"),
+    ("sspl", "available to third parties as a service", r"making the functionality of the program .{0,40}?available to third parties as a service"),
+    ("elastic", "hosted or managed service", r"provide the software to third parties as a hosted or managed service"),
+    ("eupl", "under the eupl", r"licensed under the eupl"),
+    ("wtfpl", "you just do what", r"you just do what the fuck you want to"),
     ("mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
@@ -114,7 +154,9 @@ SENTENCES = (
 GATE = (
     r"(?i)licen[cs]e|copyright|spdx|public\s+domain|permission|redistribut|free\s+software|proprietary|rights\s+reserved"
     r"|creative\s*commons|\bcc0|attribution-|no\s+attribution|without\s+any\s+express|endorse\s+or\s+promote"
-    r"|advertising\s+materials|machine-executable"
+    r"|advertising\s+materials|machine-executable|\bsoftware\s+(?:developed|and\s+(?:other|accomp)|may|must|shall|to\s+third|without)"
+    r"|source\s+versions|buy\s+me\s+a\s+beer|disclaims\s+all|network\s+server|copy\s+of\s+the\s+mpl|anyone\s+is\s+free"
+    r"|package\s+may|written\s+agreement|to\s+promote\s+the\s+sale|third\s+parties\s+as\s+a\s+service|just\s+do\s+what"
 )
 
 
@@ -154,6 +196,10 @@ def _rules_column(rules: Sequence[Rule]) -> Column:
     return F.from_json(F.lit(json.dumps([asdict(r) for r in rules])), f"array<struct<{fields}>>")
 
 
+#: Characters of a text that are compared with each other, and how far a match may reach beyond them.
+PIECE, MARGIN = 4096, 256
+
+
 def _intervals(text: Column, rule: Column) -> Column:
     """All matches of a rule in the text, as structs with start, end (exclusive), order, label and weight.
 
@@ -190,8 +236,8 @@ def matches(text: Column, rules: Sequence[Rule]) -> Column:
     return F.flatten(F.transform(due, lambda r: _intervals(text, r)))
 
 
-def strongest(found: str) -> Column:
-    """Of the intervals in column found, those that no stronger rule's interval contains."""
+def strongest(found: Column) -> Column:
+    """Of the intervals, those that no stronger rule's interval contains."""
     return F.filter(
         found,
         lambda d: ~F.exists(
@@ -200,6 +246,37 @@ def strongest(found: str) -> Column:
     )
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _detections(parts: Column, rules: Sequence[Rule]) -> Column:
+    """The surviving intervals of a text that was cut into parts of PIECE characters.
+
+    Each part is scanned with a margin from its neighbours and gives the
+    intervals that start in it, so the work grows with the text's length
+    however many notices it holds.
+    """
+
+    def with_margins(part: Column, i: Column) -> Column:
+        before = F.coalesce(F.right(F.get(parts, i - 1), F.lit(MARGIN)), F.lit(""))
+        after = F.coalesce(F.left(F.get(parts, i + 1), F.lit(MARGIN)), F.lit(""))
+        return F.struct(F.concat(before, part, after).alias("text"), F.length(before).alias("lead"), (i * PIECE).alias("at"))
+
+    def scan(piece: Column) -> Column:
+        kept = F.filter(
+            _named(matches(piece["text"], rules), strongest),
+            lambda d: (d["start"] >= piece["lead"]) & (d["start"] < piece["lead"] + PIECE),
+        )
+        move = piece["at"] - piece["lead"]
+        return F.transform(
+            kept, lambda d: d.withField("start", d["start"] + move).withField("end", d["end"] + move)
+        )
+
+    return F.flatten(F.transform(F.transform(parts, with_margins), scan))
+
+
 def _places(words: Column, phrase: Sequence[str]) -> Column:
     """The word positions, from 0, where the phrase's words stand consecutively."""
 
@@ -236,17 +313,15 @@ def license_report(docs: DataFrame, rules: Sequence[Rule] | None = None) -> Data
         "doc_id",
         "n_words",
         F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("_words"),
-        F.regexp_replace("_text", r"\s+", " ").alias("_flat"),
+        F.regexp_extract_all(F.regexp_replace("_text", r"\s+", " "), F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("_parts"),
     )
     places = F.concat(*(_labelled(_places(F.col("_words"), phrase), label) for phrase, label in BASE_PHRASES))
-    found = matches(F.col("_flat"), rules or signature_rules())
-    matched = words.select(
+    scanned = words.select(
         "doc_id",
         "n_words",
         F.when(F.col("_words").isNotNull(), places).alias("_base"),
-        F.when(F.col("_flat").isNotNull(), found).alias("_all"),
+        F.when(F.col("_parts").isNotNull(), _detections(F.col("_parts"), rules or signature_rules())).alias("detections"),
     )
-    scanned = matched.select("doc_id", "n_words", "_base", strongest("_all").alias("detections"))
     starts, base = F.col("_base.at"), F.col("_base.label")
     labels = F.array_union(base, F.col("detections.label"))
     weight = F.greatest(

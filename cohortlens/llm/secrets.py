@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,11 +43,8 @@ CLASSES = (
     ("base36", re.compile(r"(?:[0-9a-z]+|[0-9A-Z]+)\Z"), 3.6),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+\Z"), 3.9),
 )
-#: Strings that are no secrets: UUIDs, paths, words joined by signs, one repeated sign, letters only.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z"
-    r"|(?:/?[A-Za-z_-]+/)+[A-Za-z_-]*\Z|[A-Za-z]*(?:[-_=+/]+[A-Za-z]*)*\Z|[0-9/_=+-]+\Z"
-)
+#: Strings that are no secrets: UUIDs, and strings without digits (words, paths, ruled lines) or without letters.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z|[A-Za-z/_=+-]*\Z|[0-9/_=+-]+\Z")
 #: Text just before a string that names it as a checksum.
 CHECKSUM = re.compile(r"(?:md5|sha-?[0-9]+|checksum|digest|integrity|commit)[\W_]{0,3}\Z", re.IGNORECASE)
 
@@ -84,11 +83,16 @@ def _is_random(text: str, start: int, end: int) -> bool:
     return window_entropy(word) >= next(least for _, signs, least in CLASSES if signs.match(word))
 
 
-def _random_strings(text: str, fixed: Sequence[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Whole candidates that look random, or have a part that does; what lies in a fixed finding is left out."""
+def _random_strings(text: str, fixed: Sequence[Sequence[tuple[int, int, int]]]) -> Iterator[tuple[int, int]]:
+    """Whole candidates that look random, or have a part that does; what lies in a fixed finding is left out.
+
+    fixed has the findings of each kind in order. They do not overlap, so only
+    the last one that starts before a string can hold it.
+    """
 
     def new(start: int, end: int) -> bool:
-        return not any(a <= start and end <= b for a, b, _ in fixed)
+        before = ((spans, bisect_right(spans, start, key=itemgetter(0))) for spans in fixed)
+        return not any(at and end <= spans[at - 1][1] for spans, at in before)
 
     for m in CANDIDATE.finditer(text):
         if not new(*m.span()) or CHECKSUM.search(text, max(0, m.start() - 16), m.start()):
@@ -101,13 +105,11 @@ def _random_strings(text: str, fixed: Sequence[tuple[int, int, int]]) -> Iterato
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, end, kind) of all findings in code points, by start, then kind as in KINDS."""
-    found = []
-    if "=" in text or ":" in text:
-        found += [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= LEAST_VALUE]
-    if "AKIA" in text:
-        found += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY]
-    found += [(m.start(), m.end(), 2) for m in HEX_RUN.finditer(text)]
-    found += [(start, end, 3) for start, end in _random_strings(text, tuple(found))]
+    assigned = [(m.start(), m.end(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= LEAST_VALUE] if "=" in text or ":" in text else []
+    access = [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY] if "AKIA" in text else []
+    runs = [(m.start(), m.end(), 2) for m in HEX_RUN.finditer(text)]
+    found = [*assigned, *access, *runs]
+    found += [(start, end, 3) for start, end in _random_strings(text, (assigned, access, runs))]
     return sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
