@@ -112,3 +112,6 @@ COMPLICATION_FORMS: tuple[tuple[str, str], ...] = (
 )
 ONSET_FIELD = "Beginn"
 COMPLICATION_DAYS = 365
+
+# Laboratory values of a visit, as (field, column).
+LABORATORY_FIELDS: tuple[tuple[str, str], ...] = (("Kreatinin", "creatinine"), ("Tacrolimus_Spiegel", "tacrolimus"))

@@ -99,3 +99,9 @@ def cell_at(cells: ColumnOrName, pos: ColumnOrName) -> Column:
     """Cell at a 1-based position; null for position 0 or past the end of the line."""
     pos = _col(pos).cast("int")
     return F.when(pos > 0, F.try_element_at(_col(cells), pos))
+
+
+def parse_number(c: ColumnOrName) -> Column:
+    """Digits with an optional decimal comma or point as a number; null for any other text."""
+    t = trim_ws(_col(c))
+    return F.when(t.rlike(r"^[0-9]+(?:[.,][0-9]+)?$"), F.replace(t, F.lit(","), F.lit(".")).try_cast("double"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import config
 from cohortlens.functions.dates import as_date, parse_dmy, percent_half_even, window_bounds
+from cohortlens.functions.text import parse_number
 from cohortlens.operators.joins import lookup_join, null_safe_join
 from cohortlens.operators.numbering import group_row_number
 
@@ -419,3 +420,51 @@ def followup_verdict_trend(
         "patients",
         "unvisited",
     )
+
+
+def visit_values(current: DataFrame, fields: Sequence[tuple[str, str]] = config.LABORATORY_FIELDS) -> DataFrame:
+    """One row per visit document of the current cells: its earliest date and its greatest laboratory values."""
+    is_date = F.col("field").contains(config.VISIT_DATE_KEY)
+    values = [F.max(F.when(F.col("field") == field, parse_number("value"))).alias(name) for field, name in fields]
+    visits = current.where((F.col("form") == config.RECIPIENT_FORM) & (F.col("status") > 0))
+    return visits.groupBy(*KEY, "document_id").agg(F.min(F.when(is_date, parse_dmy("value"))).alias("visit_date"), *values)
+
+
+def nearest_visit(windows: DataFrame, visits: DataFrame, fields: Sequence[tuple[str, str]] = config.LABORATORY_FIELDS) -> DataFrame:
+    """For each transplant and milestone, the visit after the transplant that is closest to the window's middle.
+
+    Of two equally close visits the earlier one is taken, of those of one day
+    the smallest document id. Milestones and visits are sorted together by
+    date, so each milestone sees only the last visit before it and the first
+    one after it and is never paired with all of them.
+    """
+    names = ["document_id", "visit_date", *[name for _, name in fields]]
+    first = F.min(F.struct(F.col("document_id").isNull().alias("_none"), "document_id", "visit_date", *names[2:]))
+    by_day = visits.where(F.col("visit_date").isNotNull()).groupBy(*KEY, F.col("visit_date").alias("_day")).agg(first.alias("_visit"))
+    half = F.floor(F.datediff("window_end", "window_start") / 2).cast("int")
+    targets = windows.select(
+        *KEY, F.date_add("window_start", half).alias("_day"), F.struct("month", "tx_date", "window_start", "window_end").alias("_target")
+    )
+    line = by_day.unionByName(targets, allowMissingColumns=True)
+    # On the target's own day the visit stands first.
+    order = Window.partitionBy(*KEY).orderBy("_day", F.col("_target").isNotNull(), "_target")
+    before = F.last("_visit", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_visit", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    met = line.select(*KEY, "_day", "_target", before.alias("_before"), after.alias("_after")).where("_target is not null")
+    # The last visit before the target is too early only if no visit lies between transplant and target.
+    earlier = F.when(F.col("_before.visit_date") >= F.col("_target.tx_date"), F.col("_before"))
+    later = F.col("_after")
+    nearer = F.datediff(later["visit_date"], "_day") < F.datediff("_day", earlier["visit_date"])
+    chosen = met.withColumn("_visit", F.when(earlier.isNull() | F.coalesce(nearer, F.lit(False)), later).otherwise(earlier))
+    found = {name: F.col(f"_visit.{name}") for name in names}
+    return chosen.select(
+        *KEY,
+        F.col("_target.month").alias("month"),
+        F.col("_target.tx_date").alias("tx_date"),
+        F.col("_day").alias("target"),
+        found["document_id"].alias("document_id"),
+        found["visit_date"].alias("visit_date"),
+        F.datediff(found["visit_date"], "_day").alias("days_off"),
+        found["visit_date"].between(F.col("_target.window_start"), F.col("_target.window_end")).alias("in_window"),
+        *[found[name].alias(name) for name in names[2:]],
+    )

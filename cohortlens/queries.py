@@ -159,6 +159,13 @@ def current_cells(spark: SparkSession, root: str) -> DataFrame:
     return read_cell_table(spark, folder)
 
 
+def cell_history(spark: SparkSession, root: str) -> DataFrame:
+    """center, form, patient_id, document_id, field, status, value, entry_state, then first_export, last_export,
+    valid_from, exports, next_export of each period in which the cell had that state."""
+    t = tables(spark, root)
+    return corrections.cell_history(stored_cells(spark, root), form_records(spark, root), t.catalog(), t.metadata_bound())
+
+
 def correction_list(spark: SparkSession, root: str) -> DataFrame:
     """center, organ, form, patient_id, document_id, field, value, problem."""
     return corrections.correction_list(current_cells(spark, root), transplant_dates(spark, root))
@@ -228,6 +235,11 @@ def cumulative_enrolment(spark: SparkSession, root: str) -> DataFrame:
     return population.cumulative_enrolment(stored_cells(spark, root))
 
 
+def enrolment_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """center, from_month, to_month, months, enrolled, rate, change of each period of constant enrolment."""
+    return population.enrolment_shifts(stored_cells(spark, root))
+
+
 def multi_organ_patients(spark: SparkSession, root: str) -> DataFrame:
     """patient_id, center, n (= 2)."""
     return population.multi_organ_patients(stored_cells(spark, root))
@@ -375,6 +387,21 @@ def followup_verdict_trend(
     return followup.followup_verdict_trend(stored_cells(spark, root), t.exports, first, last, bound=t.metadata_bound())
 
 
+def nearest_visit(spark: SparkSession, root: str) -> DataFrame:
+    """patient_id, center, organ, month, tx_date, target, document_id, visit_date, days_off, in_window, creatinine, tacrolimus."""
+    return followup.nearest_visit(milestone_windows(spark, root), followup.visit_values(current_cells(spark, root)))
+
+
+def complication_free_survival(
+    spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """organ, type, day, at_risk, events, survival."""
+    dates = followup_dates(spark, root)
+    return outcomes.complication_free_survival(
+        stored_cells(spark, root), followup.transplant_dates(dates), _visit_dates(dates), as_of
+    )
+
+
 def complication_incidence(spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """center, organ, type, transplants, cases, share."""
     return outcomes.complication_incidence(stored_cells(spark, root), transplant_dates(spark, root), as_of)

@@ -11,10 +11,8 @@ file counts, and one that cannot be read stops the job with an error naming it.
 
 from __future__ import annotations
 
-import csv
 import io
 import os
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -77,17 +75,60 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return listed.select(F.xxhash64("export", "path").alias("file_id"), "export", "path", "modified")
 
 
+def _cell(rest: str, lines: Iterator[str]) -> tuple[str, str | None]:
+    """The first cell of the rest of a line, and what follows it; None at the line's end.
+
+    A line ends with a line feed and at most one carriage return before it;
+    any other carriage return is text. A quoted cell may go on over later lines.
+    """
+    if not rest.startswith('"'):
+        cell, separator, after = rest.partition(";")
+        return (cell, after) if separator else (_without_end(rest), None)
+    parts, start, at = [], 1, 1
+    while True:
+        at = rest.find('"', at)
+        if at < 0:
+            parts.append(rest[start:])
+            rest, start, at = next(lines, None), 0, 0
+            if rest is None:
+                raise ValueError("a quoted cell does not end")
+        elif rest.startswith('""', at):
+            parts.append(rest[start : at + 1])
+            start = at = at + 2
+        else:
+            parts.append(rest[start:at])
+            break
+    after = rest[at + 1 :]
+    if after.startswith(";"):
+        return "".join(parts), after[1:]
+    if _without_end(after):
+        raise ValueError("text follows a quoted cell")
+    return "".join(parts), None
+
+
+def _without_end(line: str) -> str:
+    return line[:-1].removesuffix("\r") if line.endswith("\n") else line
+
+
 def csv_records(stream) -> Iterator[list[str]]:
     """The records of an open CSV file: no byte-order mark, no empty lines, quoted cells unquoted, other text as it is."""
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
-    return (record for record in csv.reader(text, delimiter=";", strict=True) if record)
+    lines = iter(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n"))
+    for line in lines:
+        if '"' not in line:
+            if text := _without_end(line):
+                yield text.split(";")
+            continue
+        record, rest = [], line
+        while rest is not None:
+            cell, rest = _cell(rest, lines)
+            record.append(cell)
+        yield record
 
 
 def read_files(files: DataFrame, root: str, header: bool) -> DataFrame:
     """The header (line_no 1) or all later lines of the listed files: file_id, line_no, cells."""
 
     def read(batches):
-        csv.field_size_limit(sys.maxsize)
         fs, base = _file_system(root)
 
         def rows():
@@ -98,7 +139,7 @@ def read_files(files: DataFrame, root: str, header: bool) -> DataFrame:
                             records = enumerate(csv_records(stream), start=1)
                             for line_no, cells in islice(records, 0, 1) if header else islice(records, 1, None):
                                 yield file_id, line_no, cells
-                    except (OSError, UnicodeDecodeError, csv.Error) as error:
+                    except (OSError, ValueError) as error:
                         raise UnreadableFileError(f"cannot read {export}/{path}: {error}") from error
 
         return _batches(rows(), LINES)

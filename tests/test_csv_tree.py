@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 
 import pytest
 
 from cohortlens.plans import ingest
-from cohortlens.sources.csv_tree import load_csv_tree
+from cohortlens.sources.csv_tree import csv_records, load_csv_tree
 from cohortlens.sources.tables import load_tables, save_tables
 from helpers import ExportBuilder, bag
 from test_ingest import HEADER, small_export
@@ -75,6 +76,25 @@ def test_quoting_line_ends_and_names(spark):
     assert load_tables(spark, stored).form_lines.count() == 3
 
 
+@pytest.mark.parametrize(("text", "records"), [
+    ("x\ry;2\n", [["x\ry", "2"]]),
+    ("x\r\r\ny\r\n", [["x\r"], ["y"]]),
+    ("a;b\r", [["a", "b\r"]]),
+    ("\r\n\n\r\r\n", [["\r"]]),
+    ('"a\r\n\r";"";5" tube\r\n""\n;\n', [["a\r\n\r", "", '5" tube'], [""], ["", ""]]),
+    ('"x""";"""";""""""', [['x"', '"', '""']]),
+])
+def test_carriage_returns_and_quotes(text, records):
+    """Made-up files: only the carriage return of a line end goes, all others are text."""
+    assert list(csv_records(io.BytesIO(text.encode()))) == records
+
+
+@pytest.mark.parametrize("text", ['"a;b\n', '"a"b;c\n'])
+def test_broken_quoting_is_an_error(text):
+    with pytest.raises(ValueError):
+        list(csv_records(io.BytesIO(text.encode())))
+
+
 def test_unreadable_file_is_named(spark):
     """Deliberately broken text: bytes that are no UTF-8 stop the load with the file's name."""
     base = tempfile.mkdtemp(prefix="cohortlens-tree-")
