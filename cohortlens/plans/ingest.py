@@ -74,6 +74,9 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 
+#: Exports with fewer cells than this are left out.
+MIN_CELLS = 2
+
 PERSON_COLUMNS = ("export", "file", "patient_id", "field", "value")
 
 PERSON_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PERSON_COLUMNS])
@@ -224,12 +227,12 @@ def export_cell_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("export").agg(F.count("*").alias("cells"))
 
 
-def keep_exports(cells: DataFrame, min_cells: int = 2) -> DataFrame:
+def keep_exports(cells: DataFrame, min_cells: int = MIN_CELLS) -> DataFrame:
     """Names of the exports that yield at least min_cells cells."""
     return export_cell_counts(cells).where(F.col("cells") >= min_cells).select("export")
 
 
-def kept_export_names(tables: ExportTables, min_cells: int = 2) -> DataFrame:
+def kept_export_names(tables: ExportTables, min_cells: int = MIN_CELLS) -> DataFrame:
     """Names of the exports that yield at least min_cells cells, mostly without the entry-state join.
 
     Every live line yields at least one cell per flagged field of its file
@@ -261,7 +264,7 @@ def cell_table(tables: ExportTables, check: bool = True) -> DataFrame:
     return lookup_join(cells, kept, ["export"], "inner", bound=tables.metadata_bound()).select(*CELL_COLUMNS)
 
 
-def skip_empty_exports(tables: ExportTables, min_cells: int = 2) -> DataFrame:
+def skip_empty_exports(tables: ExportTables, min_cells: int = MIN_CELLS) -> DataFrame:
     """Per export: how many cells it yields, whether the ingest keeps it, and its person files."""
     cells = unfiltered_cells(tables)
     counts = export_cell_counts(cells)

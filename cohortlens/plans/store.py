@@ -7,15 +7,20 @@ instead of from the raw exports.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.plans.ingest import CELL_COLUMNS, CELL_SCHEMA, PERSON_COLUMNS, PERSON_SCHEMA
+from cohortlens.plans.ingest import CELL_COLUMNS, CELL_SCHEMA
 
 CELL_PARTITIONS = ("export", "form")
+INGEST_SCHEMA = "ingest string, export string, mark bigint, cells bigint"
 
 
 def write_cell_table(cells: DataFrame, path: str) -> None:
@@ -33,47 +38,78 @@ def write_cell_table(cells: DataFrame, path: str) -> None:
     )
 
 
-def record_version(spark: SparkSession, base: str, mark: int, folder: str) -> None:
-    """Note that folder holds the complete tables made from the listing with this mark."""
-    spark.createDataFrame([(mark, folder)], "mark bigint, folder string").withColumn(
-        "made_at", F.current_timestamp()
-    ).coalesce(1).write.mode("append").parquet(os.path.join(base, "versions"))
+@dataclass(frozen=True)
+class StoredExports:
+    """Which ingests of a store hold the present exports: (ingest, export) pairs, and the pairs beside them to leave out."""
 
+    base: str
+    current: tuple[tuple[str, str], ...]
+    outdated: tuple[tuple[str, str], ...]
 
-def find_version(spark: SparkSession, base: str, mark: int) -> str | None:
-    """The newest recorded folder for the mark."""
-    versions = os.path.join(base, "versions")
-    if not table_exists(spark, versions):
-        return None
-    newest = spark.read.parquet(versions).where(F.col("mark") == mark).orderBy(F.desc("made_at")).first()
-    return newest["folder"] if newest else None
+    def folder(self, table: str, ingest: str) -> str:
+        return os.path.join(self.base, table, f"ingest={ingest}")
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
+        """The present exports' rows of a stored table."""
+        folders = [self.folder(table, i) for i in sorted({i for i, _ in self.current})]
+        if not folders:
+            return spark.createDataFrame([], schema).select(*columns)
+        rows = spark.read.schema(schema).option("basePath", os.path.join(self.base, table)).parquet(*folders)
+        if self.outdated:
+            pair = F.concat_ws("/", F.col("ingest").cast("string"), "export")
+            rows = rows.where(~pair.isin(["/".join(p) for p in self.outdated]))
+        return rows.select(*columns)
+
+    def name(self) -> str:
+        """A name for tables derived from exactly these exports."""
+        return hashlib.sha1(repr(self.current).encode("utf-8")).hexdigest()[:20]
+
+
+def record_ingest(spark: SparkSession, base: str, name: str, marks: dict[str, int], cells: dict[str, int]) -> None:
+    """Note that an ingest has stored the exports with these marks, and how many cells each yields."""
+    rows = [(name, export, mark, cells.get(export, 0)) for export, mark in marks.items()]
+    spark.createDataFrame(rows, INGEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(base, "ingests"))
+
+
+def find_exports(spark: SparkSession, base: str, marks: dict[str, int], min_cells: int) -> tuple[StoredExports, set[str]]:
+    """What the store holds of the exports with these marks, and the names of those it lacks.
+
+    The log has one row per export and ingest. Exports with fewer than
+    min_cells cells are known, but not read.
+    """
+    log = os.path.join(base, "ingests")
+    rows = spark.read.schema(INGEST_SCHEMA).parquet(log).collect() if table_exists(spark, log) else []
+    held = {r["export"]: r for r in sorted(rows, key=lambda r: r["ingest"]) if marks.get(r["export"]) == r["mark"]}
+    current = {(r["ingest"], r["export"]) for r in held.values() if r["cells"] >= min_cells}
+    used = {name for name, _ in current}
+    beside = {(r["ingest"], r["export"]) for r in rows if r["ingest"] in used and r["cells"]} - current
+    return StoredExports(base, tuple(sorted(current)), tuple(sorted(beside))), marks.keys() - held.keys()
 
 
 def write_delivery(cells: DataFrame, announced: DataFrame, store: str, number: int) -> None:
     """Store the cells of the announced exports as one numbered delivery, which takes the place of their earlier ones.
 
-    The cells are written first and the list of exports last: until then the
-    earlier deliveries stay valid. Writing a number again replaces it.
+    The cells are written first, under a name of their own for each attempt,
+    and the list of exports last: until then the earlier deliveries stay valid.
+    Writing a number again replaces its list, and with it whatever the attempt
+    before had written.
     """
-    parts = (
-        (cells.hint("rebalance", *CELL_PARTITIONS), "cells", ("delivery", *CELL_PARTITIONS)),
-        (announced.select("export").distinct().coalesce(1), "deliveries", ("delivery",)),
-    )
-    for rows, name, columns in parts:
-        rows.withColumn("delivery", F.lit(number)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(*columns).parquet(os.path.join(store, name))
+    attempt = uuid.uuid4().hex
+    write_cell_table(cells, os.path.join(store, "cells", f"attempt={attempt}"))
+    announced.select("export").distinct().coalesce(1).withColumn("attempt", F.lit(attempt)).withColumn(
+        "delivery", F.lit(number)
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(os.path.join(store, "deliveries"))
 
 
 def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
     """The cells of every export's last delivery; empty before the first one."""
     if not table_exists(spark, os.path.join(store, "deliveries")):
         return spark.createDataFrame([], CELL_SCHEMA).select(*CELL_COLUMNS)
-    done = spark.read.schema("export string, delivery bigint").parquet(os.path.join(store, "deliveries"))
-    last = done.groupBy("export").agg(F.max("delivery").alias("delivery"))
-    schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("delivery", T.LongType())])
+    done = spark.read.schema("export string, attempt string, delivery bigint").parquet(os.path.join(store, "deliveries"))
+    last = done.groupBy("export").agg(F.max_by("attempt", "delivery").alias("attempt"))
+    schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("attempt", T.StringType())])
     cells = spark.read.schema(schema).parquet(os.path.join(store, "cells"))
-    return cells.join(last, ["export", "delivery"], "left_semi").select(*CELL_COLUMNS)
+    return cells.join(last, ["export", "attempt"], "left_semi").select(*CELL_COLUMNS)
 
 
 def read_cell_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,10 +124,6 @@ def write_person_variables(persons: DataFrame, path: str) -> None:
     ).partitionBy("export").parquet(path)
 
 
-def read_person_variables(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PERSON_SCHEMA).parquet(path).select(*PERSON_COLUMNS)
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder has ended with success."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

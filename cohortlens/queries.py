@@ -3,8 +3,8 @@
 `root` holds the five export tables as `<name>.parquet`. The reports share one
 cell table: the first job that needs it ingests the exports and writes the
 table (partitioned by export and form) to the store folder; later jobs, also of
-later sessions with the same store, read it until the listing of files or
-deliveries changes. Each job states
+later sessions with the same store, read it and ingest only exports whose files
+are new or have changed. Each job states
 its result columns in its docstring.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,21 +21,24 @@ from pyspark.sql import functions as F
 
 from cohortlens import config
 from cohortlens.plans import corrections, dashboard, followup, ingest, missingness, outcomes, population, quality, samples
+from cohortlens.plans.ingest import CELL_SCHEMA
 from cohortlens.plans.store import (
-    find_version,
+    StoredExports,
+    find_exports,
     is_complete,
     read_cell_table,
-    read_person_variables,
-    record_version,
+    record_ingest,
     write_cell_table,
     write_person_variables,
 )
 from cohortlens.session import store_dir
 from cohortlens.sources import lines, manifest
 from cohortlens.sources.tables import ExportTables, load_tables
+from cohortlens.streaming.incremental import announced_tables
 
 _lock = threading.RLock()
 _tables: dict[tuple[str, str], tuple[int, ExportTables]] = {}
+_stored: dict[tuple[str, int], StoredExports] = {}
 
 
 def tables(spark: SparkSession, root: str) -> ExportTables:
@@ -55,34 +59,45 @@ def tables(spark: SparkSession, root: str) -> ExportTables:
         return known[1]
 
 
-def build_cell_table(spark: SparkSession, root: str) -> str:
-    """Ingest every export under root into a new version of the cell table, the person variables beside it.
+def ingest_exports(spark: SparkSession, root: str, names: set[str]) -> None:
+    """Ingest the named exports: their cells and person variables go to new folders of the store.
 
-    The version is recorded once both are complete, so a failed run leaves the
-    previous one in use. Returns the version's folder.
+    They are recorded once both are complete, so a failed run leaves the store
+    as it was. Near-empty exports are told by the cells that were written.
     """
     t = tables(spark, root)
-    base = store_dir(spark, root)
-    out = os.path.join(base, f"version-{uuid.uuid4().hex}")
-    write_cell_table(ingest.cell_table(t), os.path.join(out, "cell_table"))
-    # The stored table holds exactly the kept exports; listing its export
-    # partitions reads no data files.
-    kept = read_cell_table(spark, os.path.join(out, "cell_table")).select("export").distinct()
-    write_person_variables(ingest.person_variables(t, kept=kept), os.path.join(out, "person_variables"))
-    record_version(spark, base, t.listing_mark(), out)
-    return out
-
-
-def _version(spark: SparkSession, root: str) -> str:
-    """The newest stored version made from the present listing, of this session or an earlier one; ingested if there is none."""
+    marks, base, name = t.export_marks(), store_dir(spark, root), f"{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+    part = t if names == marks.keys() else announced_tables(t, spark.createDataFrame([(n,) for n in names], "export string"))
+    new = StoredExports(base, (), ())
+    cells = new.folder("cells", name)
+    write_cell_table(ingest.unfiltered_cells(part), cells)
+    # One row per export; the counts come from the file footers.
+    counts = {r["export"]: r["cells"] for r in ingest.export_cell_counts(read_cell_table(spark, cells)).collect()}
+    kept = [(n,) for n, count in counts.items() if count >= ingest.MIN_CELLS]
+    persons = ingest.person_variables(part, kept=spark.createDataFrame(kept, "export string"))
+    write_person_variables(persons, new.folder("persons", name))
+    record_ingest(spark, base, name, {n: marks[n] for n in names}, counts)
+    if part is not t:
+        part.release()
+
+
+def _version(spark: SparkSession, root: str) -> StoredExports:
+    """The stored form of the present exports; those that are new or changed are ingested first."""
     with _lock:
-        found = find_version(spark, store_dir(spark, root), tables(spark, root).listing_mark())
-        return found or build_cell_table(spark, root)
+        t, base = tables(spark, root), store_dir(spark, root)
+        key = (base, t.listing_mark())
+        if key not in _stored:
+            found, missing = find_exports(spark, base, t.export_marks(), ingest.MIN_CELLS)
+            if missing:
+                ingest_exports(spark, root, missing)
+                found, _ = find_exports(spark, base, t.export_marks(), ingest.MIN_CELLS)
+            _stored[key] = found
+        return _stored[key]
 
 
 def stored_cells(spark: SparkSession, root: str) -> DataFrame:
     """The cell table of root, read from the store."""
-    return read_cell_table(spark, os.path.join(_version(spark, root), "cell_table"))
+    return _version(spark, root).read(spark, "cells", CELL_SCHEMA, ingest.CELL_COLUMNS)
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -128,13 +143,13 @@ def entry_state_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_table(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest all exports, store the cell table partitioned by export and form, and return it."""
-    return read_cell_table(spark, os.path.join(build_cell_table(spark, root), "cell_table"))
+    """The cells of all exports; exports that are new or changed since the last call are ingested and stored first."""
+    return stored_cells(spark, root)
 
 
 def person_variables(spark: SparkSession, root: str) -> DataFrame:
     """export, file, patient_id, field, value of the person files of the kept exports (stored beside the cells)."""
-    return read_person_variables(spark, os.path.join(_version(spark, root), "person_variables"))
+    return _version(spark, root).read(spark, "persons", ingest.PERSON_SCHEMA, ingest.PERSON_COLUMNS)
 
 
 def skip_empty_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -149,12 +164,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def current_cells(spark: SparkSession, root: str) -> DataFrame:
     """The cells of each document's newest export; merged once per stored version and kept beside the cell table."""
-    folder = os.path.join(_version(spark, root), "current_cells")
+    version = _version(spark, root)
+    folder = os.path.join(version.base, "current", version.name())
     with _lock:
         if not is_complete(spark, folder):
-            cells = read_cell_table(spark, os.path.join(os.path.dirname(folder), "cell_table"))
             t = tables(spark, root)
-            merged = corrections.current_cells(cells, form_records(spark, root), t.catalog(), t.metadata_bound())
+            merged = corrections.current_cells(stored_cells(spark, root), form_records(spark, root), t.catalog(), t.metadata_bound())
             write_cell_table(merged, folder)
     return read_cell_table(spark, folder)
 

@@ -60,6 +60,12 @@ class ExportTables:
             self._mark = hash((row["n"], int(row["s"] or 0)))
         return self._mark
 
+    def export_marks(self) -> dict[str, int]:
+        """Per export, a number that changes when its files are added, removed or replaced (one row per export)."""
+        mark = F.sum(F.xxhash64("file_id", "path", "modified", "header").cast("decimal(38,0)")).alias("s")
+        rows = self.export_files.groupBy("export").agg(mark, F.count("*").alias("n")).collect()
+        return {r["export"]: (int(r["s"]) + r["n"]) % (1 << 62) for r in rows}
+
     def manifest(self) -> DataFrame:
         """export_manifest of these tables (with headers), materialised."""
         return self.derived("manifest", lambda: export_manifest(self.export_files))
