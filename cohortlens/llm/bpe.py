@@ -56,7 +56,7 @@ def letter_bytes() -> dict[str, int]:
 
 
 @cache
-def category_class(category: str, last: int = sys.maxunicode) -> str:
+def category_class(category: str, last: int) -> str:
     """A regular-expression class body of all characters up to code `last` whose category starts so."""
     ranges: list[list[int]] = []
     for code in range(last + 1):

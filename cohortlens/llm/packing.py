@@ -13,11 +13,11 @@ then into ones of a power of two, which need no padding.
 from __future__ import annotations
 
 import json
-import re
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from cohortlens.llm.bpe import Codec, category_class, letter_bytes, read_tokenizer
+from cohortlens.llm.bpe import Codec, letter_bytes, read_tokenizer
 from cohortlens.llm.common import text_slices
 
 LENGTH = 4096
@@ -37,17 +37,17 @@ END = 2
 SPARE = 16
 #: Tokens in a group, which bounds a task's memory.
 GROUP_TOKENS = 4_000_000
-
-
+#: Words whose ids a task remembers.
+MEMO_WORDS = 250_000
 
 
 class WordEncoder:
     """Token ids by a tokenizer file whose words end in a suffix and whose case and white space are dropped.
 
-    A byte-level encoder takes all words of a text at once, a NUL standing for
-    the suffix. Its ranks are the token ids, so merges must come in their order.
-    Texts with special tokens, NULs or characters that Python's tables lack go
-    to the tokenizer as it is.
+    A byte-level encoder takes the new words of many texts at once, a NUL
+    standing for the suffix; frequent words are remembered. Its ranks are the
+    token ids, so merges must come in their order. Texts with special tokens,
+    NULs or characters that Python's tables lack go to the tokenizer as it is.
     """
 
     def __init__(self, source: str) -> None:
@@ -62,14 +62,43 @@ class WordEncoder:
         self.whole = Tokenizer.from_str(source)
         self.most = self.whole.get_vocab_size() - 1
         self.fast = Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
-        self.odd_ascii = re.compile("|".join(["\0", *map(re.escape, special)]))
-        self.odd = re.compile(f"{self.odd_ascii.pattern}|[{category_class('Cn')}]")
-
-    def encode(self, text: str) -> np.ndarray:
-        if (self.odd_ascii if text.isascii() else self.odd).search(text):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = Codec.words(text)
-        return self.fast.encode_to_numpy("\0".join([*words, ""])) if words else np.zeros(0, np.uint32)
+        self.odd = ("\0", *special)
+        self.assigned: set[str] = set()
+        self.ends_word = np.zeros(self.most + 1, bool)
+        self.ends_word[[i for word, i in ranks.items() if word.endswith(b"\0")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _is_odd(self, text: str) -> bool:
+        if any(part in text for part in self.odd):
+            return True
+        if text.isascii() or self.assigned.issuperset(text):
+            return False
+        new = {c for c in text if c not in self.assigned}
+        unknown = {c for c in new if unicodedata.category(c) == "Cn"}
+        self.assigned |= new - unknown
+        return bool(unknown)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, which all are encoded in one pass and parted at their last tokens."""
+        if len(self.known) > MEMO_WORDS:
+            self.known.clear()
+        ids = self.fast.encode_to_numpy("\0".join([*words, ""]))
+        ends, data = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.astype("<u4").tobytes()
+        self.known.update(zip(words, [data[a:b] for a, b in pairwise([0, *ends])], strict=True))
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        split = [None if self._is_odd(t or "") else Codec.words(t or "") for t in texts]
+        strings = set(chain.from_iterable(filter(None, split)))
+        if new := strings - self.known.keys():
+            # What is forgotten to make room must be learnt again if these texts need it.
+            self._learn(list(new if len(self.known) <= MEMO_WORDS else strings))
+        known = self.known
+        return [
+            np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
+            else b"".join([known[w] for w in words])
+            for text, words in zip(texts, split, strict=True)
+        ]
 
 
 @cache
@@ -154,8 +183,8 @@ def _pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         kind = np.min_scalar_type(max(END, own.most))
         for part in text_slices(batches, 1):
             rows: tuple[list, ...] = ([], [], [], [])
-            for i, text in enumerate(part.column(1)):
-                ids = np.append(own.encode(text.as_py() or ""), END).astype(kind)
+            for i, packed in enumerate(own.encode(part.column(1).to_pylist())):
+                ids = np.append(np.frombuffer(packed, "<u4"), END).astype(kind)
                 for start in range(0, len(ids), length):
                     for column, value in zip(rows, (i, start, len(ids), ids[start : start + length].tobytes()), strict=True):
                         column.append(value)

@@ -145,7 +145,7 @@ def test_packing_holds_every_token_once(docs, group_tokens):
         assert end <= 256 and (256 - end <= packing.SPARE or end & end - 1 == 0)
 
 
-def test_words_are_encoded_as_the_tokenizer_does():
+def test_words_are_encoded_as_the_tokenizer_does(monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
@@ -153,9 +153,11 @@ def test_words_are_encoded_as_the_tokenizer_does():
         own = packing.WordEncoder(file.read())
     rng = random.Random(6)
     signs = [*"aAbeEt  \n's.,!5ßéÇ中あ\u0301\u3000\xa0\0Σς\U00010940\U0001E6C0İ", "<|endoftext|>", "the ", "'re", "\x1c", "\x85"]
-    for _ in range(3000):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 30)))
-        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    monkeypatch.setattr(packing, "MEMO_WORDS", 200)
+    for _ in range(150):
+        texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(20)]
+        for text, ids in zip(texts, own.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_first_fit_takes_the_first_sequence_with_room():
