@@ -33,7 +33,8 @@ from cohortlens.llm.common import map_batches, text_slices
 
 #: Unicode White_Space characters, which the word pattern excludes.
 UNICODE_SPACE = "\t-\r\x20\x85\xa0  -     　"
-MEMO_WORDS = 200_000
+#: Words whose ids a task remembers, and those that it remembers with their decoded text.
+MEMO_WORDS, MEMO_DIGESTS = 200_000, 400_000
 MEMO_PAIRS = 500_000
 MEMO_LENGTH = 64
 
@@ -334,7 +335,7 @@ class Codec:
         ids = [self.merges.vocabulary[t] for t in self.word_tokens(word)]
         known = " ".join(map(str, ids)), self.decode(ids)
         if len(word) <= MEMO_LENGTH:
-            if len(self.memo) >= MEMO_WORDS:
+            if len(self.memo) >= MEMO_DIGESTS:
                 self.memo.clear()
             self.memo[word] = known
         return known
