@@ -115,3 +115,6 @@ COMPLICATION_DAYS = 365
 
 # Laboratory values of a visit, as (field, column).
 LABORATORY_FIELDS: tuple[tuple[str, str], ...] = (("Kreatinin", "creatinine"), ("Tacrolimus_Spiegel", "tacrolimus"))
+
+# Person variables that tell people apart: year of birth, sex, blood group and height.
+IDENTITY_FIELDS: tuple[str, ...] = ("Geburtsjahr", "Geschlecht", "Blutgruppe", "Groesse_cm")

@@ -20,7 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import config
-from cohortlens.plans import corrections, dashboard, followup, ingest, missingness, outcomes, population, quality, samples
+from cohortlens.plans import (
+    blocks,
+    controls,
+    corrections,
+    dashboard,
+    followup,
+    ingest,
+    linkage,
+    missingness,
+    outcomes,
+    population,
+    quality,
+    release,
+    renames,
+    samples,
+)
 from cohortlens.plans.ingest import CELL_SCHEMA
 from cohortlens.plans.store import (
     StoredExports,
@@ -31,10 +46,11 @@ from cohortlens.plans.store import (
     write_cell_table,
     write_person_variables,
 )
-from cohortlens.session import store_dir
+from cohortlens.session import checkpoint_dir, store_dir
 from cohortlens.sources import lines, manifest
 from cohortlens.sources.tables import ExportTables, load_tables
-from cohortlens.streaming.incremental import announced_tables
+from cohortlens.streaming import alerts
+from cohortlens.streaming.incremental import announced_tables, run_export_stream, stored_cell_table
 
 _lock = threading.RLock()
 _tables: dict[tuple[str, str], tuple[int, ExportTables]] = {}
@@ -186,6 +202,16 @@ def correction_list(spark: SparkSession, root: str) -> DataFrame:
     return corrections.correction_list(current_cells(spark, root), transplant_dates(spark, root))
 
 
+def deidentified_release(spark: SparkSession, root: str, k: int = release.MIN_PATIENTS) -> DataFrame:
+    """person, document, center, organ, form, field, date_value, number_value, text_value.
+
+    Each call writes a new release; all of them share the keys kept in the store.
+    """
+    base = store_dir(spark, root)
+    out = os.path.join(base, "releases", f"{time.time_ns():020}-{uuid.uuid4().hex[:8]}")
+    return release.write_release(current_cells(spark, root), os.path.join(base, "release-keys"), out, k)
+
+
 # Profiling -----------------------------------------------------------------
 
 
@@ -227,6 +253,13 @@ def parse_dmy(spark: SparkSession, root: str) -> DataFrame:
     return quality.date_texts(stored_cells(spark, root))
 
 
+def renamed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """file_a, column_a, file_b, column_b, documents, equal."""
+    checkpoint_dir(spark)
+    t = tables(spark, root)
+    return renames.renamed_fields(renames.document_cells(t.export_files, t.form_lines, t.metadata_bound()))
+
+
 # Population ----------------------------------------------------------------
 
 
@@ -270,6 +303,13 @@ def population_by_export(spark: SparkSession, root: str) -> DataFrame:
     return population.population_by_export(stored_cells(spark, root))
 
 
+def linked_patients(spark: SparkSession, root: str, min_score: float | None = None) -> DataFrame:
+    """patient_a, patient_b, score, shared."""
+    checkpoint_dir(spark)
+    attributes = linkage.patient_attributes(person_variables(spark, root), transplant_dates(spark, root))
+    return linkage.linked_patients(attributes, min_score)
+
+
 # Samples -------------------------------------------------------------------
 
 
@@ -407,14 +447,24 @@ def nearest_visit(spark: SparkSession, root: str) -> DataFrame:
     return followup.nearest_visit(milestone_windows(spark, root), followup.visit_values(current_cells(spark, root)))
 
 
+def _observed_spans(spark: SparkSession, root: str, as_of: str | dt.date) -> DataFrame:
+    dates = followup_dates(spark, root)
+    return outcomes.observed_spans(stored_cells(spark, root), followup.transplant_dates(dates), _visit_dates(dates), as_of)
+
+
 def complication_free_survival(
     spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF
 ) -> DataFrame:
     """organ, type, day, at_risk, events, survival."""
-    dates = followup_dates(spark, root)
-    return outcomes.complication_free_survival(
-        stored_cells(spark, root), followup.transplant_dates(dates), _visit_dates(dates), as_of
-    )
+    return outcomes.complication_free_survival(_observed_spans(spark, root, as_of))
+
+
+def case_controls(
+    spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF, number: int = 4
+) -> DataFrame:
+    """patient_id, center, organ, tx_date, case_day, rank, control_patient_id, control_center, control_tx_date, days_apart."""
+    checkpoint_dir(spark)
+    return controls.case_controls(_observed_spans(spark, root, as_of), number)
 
 
 def complication_incidence(spark: SparkSession, root: str, as_of: str | dt.date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -427,6 +477,20 @@ def entry_delay(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.entry_delay(stored_cells(spark, root))
 
 
+def overdue_visit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """patient_id, center, organ, month, window_end, raised_by, raised_at, resolved_by, resolved_at.
+
+    The exports table is read as a stream whose checkpoint lies in the store:
+    a later call ingests only what was delivered since.
+    """
+    inbox, base = os.path.join(root, "exports*.parquet"), os.path.join(store_dir(spark, root), "visit-alerts")
+    cells, checkpoint = os.path.join(base, "cell_table"), os.path.join(base, "checkpoint")
+    with _lock:
+        run_export_stream(spark, root, inbox, cells, checkpoint)
+    t = tables(spark, root)
+    return alerts.overdue_visit_alerts(stored_cell_table(spark, cells), t.exports, t.metadata_bound())
+
+
 def _visit_dates(dates: DataFrame) -> DataFrame:
     """Visit rows with their dates; matching a visit to a window needs no visit number."""
     return dates.where(F.col("key") == config.VISIT_DATE_KEY).select(
@@ -462,6 +526,12 @@ def missingness_latest(spark: SparkSession, root: str) -> DataFrame:
     return missingness.missingness_by_form(latest_snapshot(spark, root))
 
 
+def missing_together(spark: SparkSession, root: str, min_share: float = blocks.MIN_SHARE) -> DataFrame:
+    """fields, cases, share, lift."""
+    checkpoint_dir(spark)
+    return blocks.missing_together(blocks.missing_fields(current_cells(spark, root)), min_share)
+
+
 # Dashboard -----------------------------------------------------------------
 
 

@@ -88,7 +88,7 @@ def test_complication_free_survival(spark):
                                     ("P4", "HD", "Niere", day("2030-01-01"))],
                                    "patient_id string, center string, organ string, visit_date date")
     got = {(r["type"], r["day"]): (r["at_risk"], r["events"], r["survival"])
-           for r in outcomes.complication_free_survival(cells, tx, visits).collect()}
+           for r in outcomes.complication_free_survival(outcomes.observed_spans(cells, tx, visits)).collect()}
     # P5 has no visit and leaves on day 0, P4 on day 20.
     assert got == {
         ("bacterial", 10): (4, 1, 0.75), ("bacterial", 30): (2, 1, 0.375), ("parasitic", 10): (2, 1, 0.5),
