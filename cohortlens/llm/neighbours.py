@@ -24,6 +24,8 @@ from cohortlens.llm.common import stored
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 512
+#: Blocks of queries that one copy of a shard's tree serves.
+TREE_BLOCKS = 32
 LEAF = 128
 PRUNING = 1.1
 NONE = np.iinfo(np.int64).max
@@ -168,31 +170,50 @@ def nearest(
 
     def bundle(rows: pa.Table) -> pa.Table:
         pair = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-        return pa.table({"length": rows["length"][:1], "queries": [pickle.dumps(pair)]})
+        return pa.table({"length": rows["length"][:1], "block": rows["block"][:1], "queries": [pickle.dumps(pair)]})
 
     def dealt(df: DataFrame, parts: int, name: str) -> DataFrame:
         return df.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
 
+    def numbers(count: int) -> Column:
+        return F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>")
+
     trees = stored(
         dealt(data, shards, "shard").groupBy("length", "shard").applyInArrow(plant, "length int, shard bigint, tree binary"),
         "vantage-trees",
     )
-    bundles = dealt(asked, blocks, "block").groupBy("length", "block").applyInArrow(bundle, "length int, queries binary")
+    bundles = dealt(asked, blocks, "block").groupBy("length", "block").applyInArrow(
+        bundle, "length int, block bigint, queries binary"
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
         for batch in batches:
-            for tree, queries in zip(batch.column("tree"), batch.column("queries"), strict=True):
+            for planted, queries in zip(batch.column("tree"), batch.column("queries"), strict=True):
+                if planted.is_valid:
+                    tree = pickle.loads(planted.as_py())
+                    continue
                 own, points = pickle.loads(queries.as_py())
-                ids, scores = pickle.loads(tree.as_py()).search(own, points, k, pruning)
+                ids, scores = tree.search(own, points, k, pruning)
                 there = ids != NONE
                 yield pa.RecordBatch.from_pydict(
                     {"query_id": np.repeat(own, there.sum(1)), "vec_id": ids[there], "score": scores[there]}
                 )
 
-    # Every block of queries meets every shard once: whole blocks are joined, not vectors.
-    pairs = bundles.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))
-    found = pairs.join(trees, ["length", "shard"]).select("queries", "tree").mapInArrow(
-        search, "query_id bigint, vec_id bigint, score double"
+    # Every block of queries meets every shard once. A tree is sent ahead of up to TREE_BLOCKS
+    # blocks, which then stream past it; lanes share out the blocks beyond.
+    lanes = -(-blocks // TREE_BLOCKS)
+    ahead = trees.select("length", "shard", F.explode(numbers(lanes)).alias("lane"), "tree", F.lit(None).cast("binary").alias("queries"))
+    after = bundles.select(
+        "length", F.explode(numbers(shards)).alias("shard"), F.pmod("block", F.lit(lanes)).alias("lane"),
+        F.lit(None).cast("binary").alias("tree"), "queries",
+    )
+    # A shard may lack vectors of some length; its blocks have no tree to pass.
+    after = after.join(trees.select("length", "shard"), ["length", "shard"], "left_semi").select(*ahead.columns)
+    place = ["length", "shard", "lane"]
+    found = (
+        ahead.unionByName(after).repartition(*place).sortWithinPartitions(*place, F.col("tree").isNull())
+        .select("tree", "queries").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
