@@ -116,6 +116,16 @@ def stored_cells(spark: SparkSession, root: str) -> DataFrame:
     return _version(spark, root).read(spark, "cells", CELL_SCHEMA, ingest.CELL_COLUMNS)
 
 
+def _kept(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """A table derived from the cell table, written once per stored version and read from there by every report."""
+    version = _version(spark, root)
+    folder = os.path.join(version.base, name, version.name())
+    with _lock:
+        if not is_complete(spark, folder):
+            rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return tables(spark, root).catalog()
 
@@ -358,7 +368,7 @@ def sample_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def followup_dates(spark: SparkSession, root: str) -> DataFrame:
     """patient_id, center, organ, key, value, date."""
-    return followup.followup_dates(stored_cells(spark, root))
+    return _kept(spark, root, "followup-dates", followup.followup_dates(stored_cells(spark, root)))
 
 
 def transplant_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -503,7 +513,7 @@ def _visit_dates(dates: DataFrame) -> DataFrame:
 
 def missingness_by_form(spark: SparkSession, root: str) -> DataFrame:
     """center, organ, form, form_label, ok, missing, missing_perc."""
-    return missingness.missingness_by_form(stored_cells(spark, root))
+    return _kept(spark, root, "missingness-by-form", missingness.missingness_by_form(stored_cells(spark, root)))
 
 
 def missingness_by_field(spark: SparkSession, root: str) -> DataFrame:
