@@ -491,7 +491,8 @@ def overdue_visit_alerts(spark: SparkSession, root: str) -> DataFrame:
     """patient_id, center, organ, month, window_end, raised_by, raised_at, resolved_by, resolved_at.
 
     The exports table is read as a stream whose checkpoint lies in the store:
-    a later call ingests only what was delivered since.
+    a later call ingests only what was delivered since. Deliveries must come as
+    new files of the table, since a stream reads each file once.
     """
     inbox, base = os.path.join(root, "exports*.parquet"), os.path.join(store_dir(spark, root), "visit-alerts")
     cells, checkpoint = os.path.join(base, "cell_table"), os.path.join(base, "checkpoint")
