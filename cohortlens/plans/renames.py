@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import config
 from cohortlens.functions.text import cell_at, cell_text, classify_center, position_of, trim_ws
-from cohortlens.operators.joins import lookup_join
+from cohortlens.operators.joins import lookup_join, shared_lookup_join
 from cohortlens.sources.lines import LINE_KEY
 
 MIN_DOCUMENTS = 10
@@ -30,7 +30,8 @@ def document_cells(export_files: DataFrame, form_lines: DataFrame, bound: int |
         F.array_sort(F.array_distinct("header")).alias("columns"),
         position_of("header", config.DOCUMENT_COLUMN).alias("_at"),
     )
-    lines = lookup_join(form_lines, files, ["file_id"], salt_by=list(LINE_KEY), bound=bound)
+    shared = [c for c in files.columns if c != "file_id"]
+    lines = shared_lookup_join(form_lines, files, ["file_id"], shared, bound, salt_by=list(LINE_KEY))
     lines = lines.withColumn("document", cell_text(trim_ws(cell_at("cells", "_at")))).where(F.col("document").isNotNull())
     layout = F.xxhash64("file", "columns")
     moved = lines.groupBy(*DOCUMENT).agg(F.min(layout).alias("a"), F.max(layout).alias("b")).where(F.col("a") != F.col("b"))
