@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
-from cohortlens.plans import renames
+from cohortlens.plans import ingest, renames
+from cohortlens.plans.store import CELL_PARTITIONS
 from helpers import ExportBuilder, bag
 
 
@@ -39,3 +40,13 @@ def test_headers_are_not_sent_per_file(spark):
     t = made_up_tables(spark)
     sent = broadcast_columns(renames.document_cells(t.export_files, t.form_lines))
     assert any("file_id" in s for s in sent) and not any("file_id" in s and "header" in s for s in sent)
+    sent = broadcast_columns(ingest.unfiltered_cells(t))
+    assert any("file_id" in s for s in sent) and not any("file_id" in s and "fields" in s for s in sent)
+
+
+def test_lines_are_placed_before_they_are_unpivoted(spark):
+    t = made_up_tables(spark)
+    placed = ingest.unfiltered_cells(t, place_by=CELL_PARTITIONS)
+    assert bag(placed.collect()) == bag(ingest.unfiltered_cells(t).collect())
+    text = plan_text(placed, "simple")
+    assert text.index("Generate inline") < text.index("REBALANCE_PARTITIONS_BY_COL")
