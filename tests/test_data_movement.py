@@ -6,8 +6,8 @@ import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
 from cohortlens.plans import ingest, renames
-from cohortlens.plans.store import CELL_PARTITIONS
-from helpers import ExportBuilder, bag
+from cohortlens.plans.store import CELL_PARTITIONS, write_current_cells
+from helpers import ExportBuilder, bag, cells_frame
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -50,3 +50,10 @@ def test_lines_are_placed_before_they_are_unpivoted(spark):
     assert bag(placed.collect()) == bag(ingest.unfiltered_cells(t).collect())
     text = plan_text(placed, "simple")
     assert text.index("Generate inline") < text.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_merged_cells_are_stored_by_form_as_they_come(spark, tmp_path):
+    cells = cells_frame(spark, [{"export": e, "form": f, "field": "a"} for e in "xy" for f in "FG"])
+    write_current_cells(cells, str(tmp_path / "current"))
+    assert {p.name for p in (tmp_path / "current").glob("*=*")} == {"form=F", "form=G"}
+    assert spark.read.parquet(str(tmp_path / "current")).count() == 4
