@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
-from cohortlens.plans import ingest, renames
+from cohortlens.plans import corrections, ingest, renames
 from cohortlens.plans.store import CELL_PARTITIONS, write_current_cells
 from helpers import ExportBuilder, bag, cells_frame
 
@@ -52,6 +52,15 @@ def test_lines_are_placed_before_they_are_unpivoted(spark):
     assert text.index("Generate inline") < text.index("REBALANCE_PARTITIONS_BY_COL")
 
 
+def test_history_shuffles_cells_by_document_alone(spark):
+    t = made_up_tables(spark)
+    cells = cells_frame(spark, [{"export": "HD_20200101", "center": "HD", "form": "F", "field": "a"}])
+    records = spark.createDataFrame([("HD_20200101", "F", None, None, 2)], "export string, form string, patient_id string, document_id string, status int")
+    history = corrections.cell_history(cells, records, t.catalog())
+    assert [tuple(r)[:5] for r in history.collect()] == [("HD", "F", None, None, "a")]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*field", plan_text(history, "simple"))
+
+
 def test_merged_cells_are_stored_by_form_as_they_come(spark, tmp_path):
     cells = cells_frame(spark, [{"export": e, "form": f, "field": "a"} for e in "xy" for f in "FG"])
     write_current_cells(cells, str(tmp_path / "current"))
