@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
-from cohortlens.plans import corrections, ingest, renames
+from cohortlens.plans import corrections, ingest, release, renames
 from cohortlens.plans.store import CELL_PARTITIONS, write_current_cells
 from helpers import ExportBuilder, bag, cells_frame
 
@@ -66,3 +66,9 @@ def test_merged_cells_are_stored_by_form_as_they_come(spark, tmp_path):
     write_current_cells(cells, str(tmp_path / "current"))
     assert {p.name for p in (tmp_path / "current").glob("*=*")} == {"form=F", "form=G"}
     assert spark.read.parquet(str(tmp_path / "current")).count() == 4
+
+
+def test_release_does_not_gather_cells_by_text(spark):
+    cells = cells_frame(spark, [{"status": 2, "patient_id": "P", "form": "F", "field": "a", "value": "x"}])
+    secret = spark.createDataFrame([("made up for the test",)], "secret string")
+    assert not re.search(r"SortMergeJoin \[[^\]]*_text", plan_text(release.deidentified_release(cells, secret, 1), "simple"))
