@@ -18,6 +18,7 @@ A block names a pair once, however often it occurs, so common pairs do not pile
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -31,7 +32,7 @@ SMOOTHING = 50.0
 BLOCK_BYTES, LEAST_BLOCKS = 16_000_000, 64
 
 _TURN = np.uint64(0x9E3779B97F4A7C15)
-_ONE, _HALF = np.uint64(1), np.uint64(32)
+_ONE = np.uint64(1)
 
 
 def _words(text: str | None) -> list[str]:
@@ -39,46 +40,65 @@ def _words(text: str | None) -> list[str]:
 
 
 class BlockCounts:
-    """Counts of a block's texts under 64-bit keys, in the order of the keys.
+    """Counts of a block's texts under 64-bit keys.
 
     There are three kinds of keys: word pairs, words that another one follows,
     and words as such. Only the last kind is odd.
+
+    A block is large, so only what all three kinds derive from is held.
     """
 
-    def __init__(self, texts: pa.ChunkedArray) -> None:
+    def __init__(self, texts: Iterable[pa.StringScalar]) -> None:
         ids: defaultdict[str, int] = defaultdict()
         ids.default_factory = ids.__len__
-        start = np.array([ids[""]])  # no word is empty, so this one stands for the start of a text
+        start = np.array([ids[""]], np.int32)  # no word is empty, so this one stands for the start of a text
         line, lengths = [start], []
         for text in texts:
             words = _words(text.as_py())
-            line += [np.fromiter(map(ids.__getitem__, words), np.int64, len(words)), start]
+            line += [np.fromiter(map(ids.__getitem__, words), np.int32, len(words)), start]
             lengths.append(len(words))
-        joined = np.concatenate(line)
-        inside = joined[1:] != 0
-        codes = joined[:-1][inside] * len(ids) + joined[1:][inside]
+        self.line = np.concatenate(line)
         self.lengths = np.array(lengths, np.int64)
-        #: The distinct pairs, as numbers of their words, and the pair that each word of the texts ends.
-        pairs, self.pair_at, n = np.unique(codes, return_inverse=True, return_counts=True)
-        self.before, self.word = np.divmod(pairs, len(ids))
-        self.n_words = len(ids)
-
-        hashes = np.frombuffer(
-            b"".join(blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in ids), np.uint64
-        )
-        turned = hashes * _TURN
-        keys = np.concatenate(((turned[self.before] + hashes[self.word]) & ~_ONE, turned & ~_ONE, hashes[1:] | _ONE))
-        counts = np.concatenate((
-            n, np.bincount(self.before, n, len(ids)), np.bincount(self.word, n, len(ids))[1:],
-        ))
-        self.order = np.argsort(keys)
-        self.keys, self.counts = keys[self.order], counts[self.order].astype(np.int64)
-
-    def by_kind(self, totals: np.ndarray) -> list[np.ndarray]:
-        """Totals in the order of the keys, as those of the pairs, of the words followed and of the words."""
-        own = np.empty(len(totals))
-        own[self.order] = totals
-        return np.split(own, [len(self.before), len(self.before) + self.n_words])
+        self.hashes = np.empty(len(ids), np.uint64)
+        for i, word in enumerate(ids):
+            self.hashes[i] = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+        del ids, line
+
+        codes = self._codes()
+        codes.sort()
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        #: The distinct pairs in order, each as one number, and how often each occurs.
+        self.pairs, self.times = codes[first], np.diff(first, append=len(codes))
+
+    def _codes(self) -> np.ndarray:
+        """The pair that each word of the texts ends."""
+        inside = self.line[1:] != 0
+        codes = self.line[:-1][inside].astype(np.int64)
+        codes *= len(self.hashes)
+        codes += self.line[1:][inside]
+        return codes
+
+    def pair_at(self) -> np.ndarray:
+        """For each word of the texts, the place in `pairs` of the pair that it ends."""
+        return np.searchsorted(self.pairs, self._codes()).astype(np.int32)
+
+    def words_of_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the first and of the second word of each pair."""
+        before = (self.pairs // len(self.hashes)).astype(np.int32)
+        return before, (self.pairs % len(self.hashes)).astype(np.int32)
+
+    def keys(self) -> np.ndarray:
+        """The keys of the pairs, of the words followed and of the words."""
+        before, word = self.words_of_pairs()
+        turned = self.hashes * _TURN
+        pairs = turned[before]
+        pairs += self.hashes[word]
+        return np.concatenate((pairs & ~_ONE, turned & ~_ONE, self.hashes[1:] | _ONE))
+
+    def counts(self) -> np.ndarray:
+        """What was counted under each of the keys."""
+        followed, words = (np.bincount(x, self.times, len(self.hashes)) for x in self.words_of_pairs())
+        return np.concatenate((self.times, followed.astype(np.int64), words[1:].astype(np.int64)))
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -86,7 +106,7 @@ def _packed(counts: np.ndarray) -> bytes:
     return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _unpacked(data: pa.Buffer) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
@@ -94,20 +114,30 @@ def _block(blocks: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(blocks)).alias("block")
 
 
+def _part_starts(parts: int) -> np.ndarray:
+    """The least key of each part: the upper halves of the keys are dealt evenly."""
+    return np.array([-(-(part << 32) // parts) << 32 for part in range(parts)], np.uint64)
+
+
 def _asked(texts: DataFrame, parts: int, target: bool) -> DataFrame:
     """part, block, target, keys, counts: what each block has counted, one row for every part."""
 
-    def work(table: pa.Table) -> pa.Table:
-        own = BlockCounts(table["text"])
-        bounds = np.searchsorted((own.keys >> _HALF) * np.uint64(parts) >> _HALF, np.arange(parts + 1, dtype=np.uint64))
-        spans = [slice(*x) for x in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pa.table({
-            "part": np.arange(parts),
-            "block": np.full(parts, table["block"][0].as_py()),
-            "target": np.full(parts, target),
-            "keys": pa.array([own.keys[x].tobytes() for x in spans], pa.binary()),
-            "counts": pa.array([_packed(own.counts[x]) for x in spans], pa.binary()),
-        })
+    def work(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = BlockCounts(text for batch in batches for text in batch["text"])
+        keys, counts = own.keys(), own.counts()
+        del own
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        del order
+        bounds = np.searchsorted(keys, _part_starts(parts))
+        for part, (start, stop) in enumerate(zip(bounds, [*bounds[1:], len(keys)], strict=True)):
+            yield pa.RecordBatch.from_pydict({
+                "part": [part],
+                "block": [key[0].as_py()],
+                "target": [target],
+                "keys": pa.array([keys[start:stop].tobytes()], pa.binary()),
+                "counts": pa.array([_packed(counts[start:stop])], pa.binary()),
+            })
 
     return texts.groupBy("block").applyInArrow(work, "part bigint, block bigint, target boolean, keys binary, counts binary")
 
@@ -117,16 +147,18 @@ def _answer(table: pa.Table) -> pa.Table:
 
     Each answer also has the part's number of distinct words and their totals.
     """
-    asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
-    bounds = np.cumsum([0, *map(len, asked)])
-    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([_unpacked(x.as_py()) for x in table["counts"]])
+    asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+    keys = np.concatenate(asked)
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
     target = table["target"].to_numpy()
-    of_target = np.repeat(target, np.diff(bounds))
-    totals = [np.bincount(at[side], counts[side], len(keys)).astype(np.int64) for side in (of_target, ~of_target)]
+    totals = np.zeros((2, len(keys)), np.int64)
+    for of_target, own, counts in zip(target, asked, table["counts"], strict=True):
+        np.add.at(totals[0 if of_target else 1], np.searchsorted(keys, own), _unpacked(counts.as_buffer()))
     words = (keys & _ONE).astype(bool)
     rows = np.flatnonzero(~target)
-    near, far = ([_packed(x[at[bounds[i] : bounds[i + 1]]]) for i in rows] for x in totals)
+    places = (np.searchsorted(keys, asked[i]) for i in rows)
+    near, far = zip(*((_packed(totals[0][at]), _packed(totals[1][at])) for at in places), strict=True) if len(rows) else ((), ())
     sizes = {"vocabulary": words.sum(), "target_words": totals[0][words].sum(), "background_words": totals[1][words].sum()}
     return pa.table({
         "block": table["block"].to_numpy()[rows],
@@ -139,19 +171,24 @@ def _answer(table: pa.Table) -> pa.Table:
 
 def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     own = BlockCounts(texts["text"])
+    pair_at, (before, word) = own.pair_at(), own.words_of_pairs()
+    order, ends, lengths = np.argsort(own.keys()), [len(own.pairs), len(own.pairs) + len(own.hashes)], own.lengths
+    del own
     answers = answers.sort_by("part")
     vocabulary = sum(answers["vocabulary"].to_pylist())
-    rows = np.repeat(np.arange(len(own.lengths)), own.lengths)
+    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     losses = []
     for side in ("target", "background"):
-        pairs, followed, words = own.by_kind(np.concatenate([_unpacked(x.as_py()) for x in answers[side]]))
+        totals = np.empty(len(order))
+        totals[order] = np.concatenate([_unpacked(x.as_buffer()) for x in answers[side]])
+        pairs, followed, words = np.split(totals, ends)
         shares = (words + 1) / (sum(answers[f"{side}_words"].to_pylist()) + vocabulary)
-        loss = np.log(followed[own.before] + SMOOTHING) - np.log(pairs + SMOOTHING * shares[own.word - 1])
-        losses.append(np.bincount(rows, loss[own.pair_at], len(own.lengths)) / np.maximum(1, own.lengths))
-    none = own.lengths == 0
+        loss = np.log(followed + SMOOTHING)[before] - np.log(pairs + SMOOTHING * shares[word - 1])
+        losses.append(np.bincount(rows, loss[pair_at], len(lengths)) / np.maximum(1, lengths))
+    none = lengths == 0
     return pa.table({
         "doc_id": texts["doc_id"],
-        "n_words": own.lengths,
+        "n_words": lengths,
         "target_loss": pa.array(losses[0], mask=none),
         "background_loss": pa.array(losses[1], mask=none),
         "score": pa.array(losses[1] - losses[0], mask=none),
