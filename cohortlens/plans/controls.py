@@ -9,8 +9,8 @@ from cohortlens.operators.joins import null_safe_join
 from cohortlens.plans.followup import KEY
 from cohortlens.plans.outcomes import ANY
 
-# Days around a case's transplant searched first, and how much wider each later search is.
-FIRST_REACH = 16
+# Possible controls per case that the first search is meant to meet, and how much wider each later search is.
+FIRST_PAIRS = 64
 WIDER = 8
 
 CASE = ("patient_id", "center", "organ", "tx_date", "case_day")
@@ -24,28 +24,26 @@ def case_controls(spans: DataFrame, controls: int = 4) -> DataFrame:
     centre. A transplant may serve many cases, and a case without possible
     controls has no row.
 
-    No case meets all transplants of its organ. Of transplants alike in organ,
-    date and observed days only the first few patients can ever be chosen, so
-    the others are left out first. Then each case looks at the transplants of
-    the days around its own; cases that find too few look further, until the
-    search covers all dates. Cases and results of each search are checkpointed.
+    No case meets all transplants of its organ. Those that can never be chosen
+    are left out first, so a day has few possible controls, however many
+    transplants. Then each case looks at the days around its own, the fewer the
+    more possible controls a day has; cases that find too few look further,
+    until the search covers all dates. Cases and results of each search are
+    checkpointed.
     """
     of_any = spans.where(F.col("type") == ANY)
     cases = of_any.where("event").select(*KEY, "tx_date", F.col("day").alias("case_day")).checkpoint()
-    alike = Window.partitionBy("organ", "tx_date", "day").orderBy(F.col("patient_id").asc_nulls_last())
-    pool = (
-        of_any.withColumn("_place", F.dense_rank().over(alike))
-        .where(F.col("_place") <= controls + 1)
-        .select(
-            "organ", "day",
-            F.col("patient_id").alias("control_patient_id"),
-            F.col("center").alias("control_center"),
-            F.col("tx_date").alias("control_tx_date"),
-        )
-        .checkpoint()
-    )
-    ends = pool.agg(F.datediff(F.max("control_tx_date"), F.min("control_tx_date")).alias("days")).first()["days"] or 0
-    reach, found = FIRST_REACH, []
+    pool = _eligible(of_any, controls + 1).select(
+        "organ", "day",
+        F.col("patient_id").alias("control_patient_id"),
+        F.col("center").alias("control_center"),
+        F.col("tx_date").alias("control_tx_date"),
+    ).checkpoint()
+    size = pool.agg(
+        F.datediff(F.max("control_tx_date"), F.min("control_tx_date")).alias("days"), F.count("*").alias("rows")
+    ).first()
+    ends = size["days"] or 0
+    reach, found = max(1, FIRST_PAIRS * ends // max(1, 2 * size["rows"])), []
     while True:
         near = _nearest(cases, pool, reach, controls).checkpoint()
         if reach >= ends:
@@ -56,6 +54,24 @@ def case_controls(spans: DataFrame, controls: int = 4) -> DataFrame:
         reach *= WIDER
 
 
+def _eligible(transplants: DataFrame, patients: int) -> DataFrame:
+    """The transplants that can be among the first `patients` of their organ and date for some case.
+
+    Whoever was observed as long as another and comes before them suits every
+    case that the other suits. So the first patients of each length of
+    observation or longer are taken, then the first of those left, and so on:
+    whoever is never taken has at least `patients` others before them.
+    """
+    longer = Window.partitionBy("organ", "tx_date").orderBy(F.col("day").desc())
+    out = transplants.withColumn("_taken", F.lit(False))
+    for _ in range(patients):
+        first = F.min(F.when(~F.col("_taken"), F.col("patient_id"))).over(longer)
+        out = out.withColumn("_first", first).withColumn(
+            "_taken", F.col("_taken") | F.col("patient_id").eqNullSafe(F.col("_first"))
+        )
+    return out.where("_taken").drop("_taken", "_first")
+
+
 def _nearest(cases: DataFrame, pool: DataFrame, reach: int, controls: int) -> DataFrame:
     """The first controls of each case among the transplants at most `reach` days from its own."""
     def span_of(date: str):

@@ -38,6 +38,17 @@ def test_case_controls_equal_comparing_every_pair(spark):
     assert controls.case_controls(frame.limit(0)).count() == 0
 
 
+def test_possible_controls_of_a_day_stay_few(spark):
+    """Of many transplants of one day, only those that some case could be given are searched."""
+    rng = random.Random(8)
+    rows = [(f"P{i:04}", "Niere", START, rng.randint(0, 2000)) for i in range(1000)]
+    kept = controls._eligible(spark.createDataFrame(rows, "patient_id string, organ string, tx_date date, day int"), 3).collect()
+    for case_day in range(0, 2001, 50):
+        fit = lambda found: sorted(p for p, _, _, day in found if day > case_day)[:3]
+        assert fit(kept) == fit(rows)
+    assert len(kept) < 60
+
+
 def test_linked_patients_equal_scoring_every_pair(spark):
     rng = random.Random(4)
     fields = ["Geburtsjahr", "Geschlecht", "Blutgruppe", "Groesse_cm", "transplant"]
