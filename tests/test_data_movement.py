@@ -6,7 +6,8 @@ import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
 from cohortlens.plans import corrections, ingest, release, renames
-from cohortlens.plans.store import CELL_PARTITIONS, write_current_cells
+from cohortlens.plans.store import CELL_PARTITIONS, read_deliveries, write_current_cells, write_delivery
+from cohortlens.streaming import incremental
 from helpers import ExportBuilder, bag, cells_frame
 
 
@@ -52,6 +53,23 @@ def test_lines_are_placed_before_they_are_unpivoted(spark):
     assert text.index("Generate inline") < text.index("REBALANCE_PARTITIONS_BY_COL")
 
 
+def test_delivered_lines_are_placed_before_they_are_unpivoted(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(incremental, "write_delivery", lambda cells, *_, placed=False: seen.append((plan_text(cells, "simple"), placed)))
+    t = made_up_tables(spark)
+    incremental.ingest_announced(t, t.exports, "not written", 0)
+    [(text, placed)] = seen
+    assert placed and text.index("Generate inline") < text.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_a_delivery_with_one_cell_leaves_none(spark, tmp_path):
+    names = spark.createDataFrame([("A",), ("B",)], "export string")
+    cells = [{"export": e, "center": "HD", "form": "F", "field": f} for e in "AB" for f in "xy"]
+    write_delivery(cells_frame(spark, cells), names, str(tmp_path), 0)
+    write_delivery(cells_frame(spark, cells[:1]), names.where("export = 'A'"), str(tmp_path), 1)
+    assert sorted((r["export"], r["field"]) for r in read_deliveries(spark, str(tmp_path)).collect()) == [("B", "x"), ("B", "y")]
+
+
 def test_history_shuffles_cells_by_document_alone(spark):
     t = made_up_tables(spark)
     cells = cells_frame(spark, [{"export": "HD_20200101", "center": "HD", "form": "F", "field": "a"}])
