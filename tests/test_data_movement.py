@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
-from cohortlens.plans import corrections, ingest, release, renames
+from cohortlens.plans import corrections, ingest, quality, release, renames
 from cohortlens.plans.store import CELL_PARTITIONS, read_deliveries, write_current_cells, write_delivery
 from cohortlens.streaming import incremental
 from helpers import ExportBuilder, bag, cells_frame
@@ -45,6 +45,16 @@ def test_headers_are_not_sent_per_file(spark):
     assert any("file_id" in s for s in sent) and not any("file_id" in s and "fields" in s for s in sent)
 
 
+def test_lines_are_dealt_out_by_their_number_before_documents_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
+    rows = [("D1", "1", ["a"]), ("D1", "1", ["a"]), ("D1", None, ["a"]), ("D2", "1", ["a"]), ("D2", "2", ["b"]), ("D3", "1", ["a"])]
+    schema = "export string, path string, patient_id string, document_id string, container string, status int, cells array<string>"
+    found = quality.repeated_documents(spark.createDataFrame([("E", "p", None, d, c, 0, cells) for d, c, cells in rows], schema))
+    assert sorted(tuple(r)[3:] for r in found.collect()) == [("D1", 3, 1, True), ("D2", 2, 2, False)]
+    dealt = re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\), (\w+)", plan_text(found, "simple"))
+    assert dealt and set(dealt) == {("4", "REPARTITION_BY_NUM")}
+
+
 def test_lines_are_placed_before_they_are_unpivoted(spark):
     t = made_up_tables(spark)
     placed = ingest.unfiltered_cells(t, place_by=CELL_PARTITIONS)
