@@ -7,6 +7,7 @@ import re
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
 from cohortlens.plans import corrections, ingest, quality, release, renames
 from cohortlens.plans.store import CELL_PARTITIONS, read_deliveries, write_current_cells, write_delivery
+from cohortlens.sources.manifest import export_manifest
 from cohortlens.streaming import incremental
 from helpers import ExportBuilder, bag, cells_frame
 
@@ -45,6 +46,24 @@ def test_headers_are_not_sent_per_file(spark):
     assert any("file_id" in s for s in sent) and not any("file_id" in s and "fields" in s for s in sent)
 
 
+def without_small_broadcasts(spark, build):
+    """What build() returns when Spark sends no table to all tasks of its own accord."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        return build()
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_headers_of_entry_state_files_are_not_sent(spark):
+    t = made_up_tables(spark)
+    fields = ingest.record_fields(export_manifest(t.export_files), t.export_files)
+    assert without_small_broadcasts(spark, lambda: broadcast_columns(fields)) == []
+    assert [(r["field"], r["value_pos"], r["state_pos"]) for r in fields.collect()] == [("TxDate", 6, 6)] * 3
+
+
 def test_lines_are_dealt_out_by_their_number_before_documents_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
     rows = [("D1", "1", ["a"]), ("D1", "1", ["a"]), ("D1", None, ["a"]), ("D2", "1", ["a"]), ("D2", "2", ["b"]), ("D3", "1", ["a"])]
