@@ -7,6 +7,7 @@ import re
 from cohortlens.operators.joins import lookup_join, shared_lookup_join
 from cohortlens.plans import corrections, ingest, quality, release, renames
 from cohortlens.plans.store import CELL_PARTITIONS, read_deliveries, write_current_cells, write_delivery
+from cohortlens.sources.lines import dictionary_lines
 from cohortlens.sources.manifest import export_manifest
 from cohortlens.streaming import incremental
 from helpers import ExportBuilder, bag, cells_frame
@@ -64,6 +65,13 @@ def test_headers_of_entry_state_files_are_not_sent(spark):
     assert [(r["field"], r["value_pos"], r["state_pos"]) for r in fields.collect()] == [("TxDate", 6, 6)] * 3
 
 
+def test_dictionaries_are_not_sent(spark):
+    t = made_up_tables(spark)
+    lines = dictionary_lines(export_manifest(t.export_files), t.export_files, t.meta_lines)
+    assert without_small_broadcasts(spark, lambda: broadcast_columns(lines)) == []
+    assert [(r["feld"], r["pflichtfeld"]) for r in lines.collect()] == [("TxDate", "Ja")] * 3
+
+
 def test_lines_are_dealt_out_by_their_number_before_documents_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
     rows = [("D1", "1", ["a"]), ("D1", "1", ["a"]), ("D1", None, ["a"]), ("D2", "1", ["a"]), ("D2", "2", ["b"]), ("D3", "1", ["a"])]
