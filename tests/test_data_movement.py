@@ -9,6 +9,7 @@ from cohortlens.plans import corrections, ingest, quality, release, renames
 from cohortlens.plans.store import CELL_PARTITIONS, read_deliveries, write_current_cells, write_delivery
 from cohortlens.sources.lines import dictionary_lines
 from cohortlens.sources.manifest import export_manifest
+from cohortlens.sources.tables import load_tables, save_tables
 from cohortlens.streaming import incremental
 from helpers import ExportBuilder, bag, cells_frame
 
@@ -72,6 +73,17 @@ def test_dictionaries_are_not_sent(spark):
     assert [(r["feld"], r["pflichtfeld"]) for r in lines.collect()] == [("TxDate", "Ja")] * 3
 
 
+def test_the_file_listing_is_not_sent_however_small_its_files_are(spark, tmp_path, monkeypatch):
+    save_tables(made_up_tables(spark), str(tmp_path))
+    t = load_tables(spark, str(tmp_path))
+    manifest = export_manifest(t.export_files)
+    for table in (manifest, ingest.record_fields(manifest, t.export_files), dictionary_lines(manifest, t.export_files, t.meta_lines)):
+        assert broadcast_columns(table) == []
+    monkeypatch.setattr(incremental, "MOST_PUSHED_FILES", 0)
+    announced = incremental.announced_tables(t, t.exports)
+    assert broadcast_columns(announced.form_lines) == broadcast_columns(announced.state_lines) == []
+
+
 def test_lines_are_dealt_out_by_their_number_before_documents_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
     rows = [("D1", "1", ["a"]), ("D1", "1", ["a"]), ("D1", None, ["a"]), ("D2", "1", ["a"]), ("D2", "2", ["b"]), ("D3", "1", ["a"])]
