@@ -84,6 +84,15 @@ def test_the_file_listing_is_not_sent_however_small_its_files_are(spark, tmp_pat
     assert broadcast_columns(announced.form_lines) == broadcast_columns(announced.state_lines) == []
 
 
+def test_the_patient_of_a_person_line_is_read_once(spark):
+    b = ExportBuilder().export("HD_20200101")
+    b.file("HD_20200101", "Personenvariablen.csv", ["PatientID", "Sex", "Born"], [[" 7", "f", "1970"], ["8", "NA", "1980"]])
+    t = b.tables(spark)
+    persons = ingest.person_variables(t, kept=t.exports.select("export"))
+    assert sorted(tuple(r)[2:] for r in persons.fillna("").collect()) == [("7", "Born", "1970"), ("7", "Sex", "f"), ("8", "Born", "1980"), ("8", "Sex", "")]
+    assert re.search(r"Generate posexplode\([^)]*\), \[[^\]]*patient_id", plan_text(persons, "simple"))
+
+
 def test_lines_are_dealt_out_by_their_number_before_documents_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
     rows = [("D1", "1", ["a"]), ("D1", "1", ["a"]), ("D1", None, ["a"]), ("D2", "1", ["a"]), ("D2", "2", ["b"]), ("D3", "1", ["a"])]
